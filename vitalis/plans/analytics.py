@@ -337,3 +337,34 @@ def incident_witness_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cc.select(
         F.col("node").alias("emp_id"), F.col("component").alias("cluster_id"), F.col("size").alias("cluster_size")
     )
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) -----------
+
+DUPLICATE_RESULT_CONFLICTS_SQL = """
+WITH v AS (
+  SELECT result_id, test_id, emp_id, test_name, loinc_code, result_date, result_status, result_value, units, comments,
+         count(*) AS n
+  FROM lab_results WHERE result_id IS NOT NULL
+  GROUP BY ALL
+), g AS (
+  SELECT result_id, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_versions,
+         list_sort(list_distinct(list(result_value) FILTER (WHERE result_value IS NOT NULL))) AS result_values,
+         list_sort(list_distinct(list(result_status) FILTER (WHERE result_status IS NOT NULL))) AS result_statuses
+  FROM v GROUP BY result_id
+)
+SELECT result_id, n_rows, n_versions, coalesce(result_values, []) AS result_values,
+       coalesce(result_statuses, []) AS result_statuses
+FROM g WHERE n_versions >= 2
+"""
+
+ROLLING_7DAY_TEST_VOLUME_SQL = """
+WITH d AS (
+  SELECT provider_name, CAST(order_date AS DATE) AS day, count(DISTINCT test_id) AS daily_tests
+  FROM test_master WHERE test_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL
+)
+SELECT a.provider_name, a.day, a.daily_tests,
+       (SELECT sum(b.daily_tests) FROM d b WHERE b.provider_name IS NOT DISTINCT FROM a.provider_name
+          AND b.day BETWEEN a.day - 6 AND a.day) AS rolling_7d
+FROM d a
+"""

@@ -201,3 +201,77 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = fact_from_current(spark, data_dir)
     write_partitioned(fact, f"{lake_root(spark)}/current/fact_test_order", ["order_dt"])
     return fact
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) -----------
+
+ARRIVALS_CTE = """arrivals AS (
+  SELECT object_key, min(event_time) AS arrival FROM landing_files
+  WHERE lookup_error IS NULL AND object_key IS NOT NULL GROUP BY object_key
+)"""
+
+CURRENT_TESTS_SQL = "WITH " + ARRIVALS_CTE + """,
+r AS (SELECT t.*, a.arrival FROM test_master t JOIN arrivals a ON t.source_file = a.object_key WHERE t.test_id IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY test_id ORDER BY arrival DESC,
+        test_id DESC NULLS LAST, test_name DESC NULLS LAST, provider_name DESC NULLS LAST,
+        provider_location DESC NULLS LAST, emp_id DESC NULLS LAST, order_date DESC NULLS LAST,
+        status DESC NULLS LAST, amount DESC NULLS LAST, quantity DESC NULLS LAST, source_file DESC NULLS LAST) AS rn FROM r)
+SELECT test_id, test_name, provider_name, provider_location, emp_id, order_date, status, amount, quantity, source_file
+FROM k WHERE rn = 1
+"""
+
+CURRENT_RESULTS_SQL = "WITH " + ARRIVALS_CTE + """,
+r AS (SELECT t.*, a.arrival FROM lab_results t JOIN arrivals a ON t.source_file = a.object_key WHERE t.result_id IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY result_id ORDER BY arrival DESC,
+        result_id DESC NULLS LAST, test_id DESC NULLS LAST, emp_id DESC NULLS LAST, test_name DESC NULLS LAST,
+        loinc_code DESC NULLS LAST, result_date DESC NULLS LAST, result_status DESC NULLS LAST,
+        result_value DESC NULLS LAST, units DESC NULLS LAST, comments DESC NULLS LAST, source_file DESC NULLS LAST) AS rn FROM r)
+SELECT result_id, test_id, emp_id, test_name, loinc_code, result_date, result_status, result_value, units, comments, source_file
+FROM k WHERE rn = 1
+"""
+
+CURRENT_EMPLOYEES_SQL = "WITH " + ARRIVALS_CTE + """,
+r AS (SELECT t.*, a.arrival FROM employee_master t JOIN arrivals a ON t.source_file = a.object_key WHERE t.emp_id IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY emp_id ORDER BY arrival DESC,
+        emp_id DESC NULLS LAST, emp_name DESC NULLS LAST, ssn DESC NULLS LAST, email DESC NULLS LAST,
+        phone_number DESC NULLS LAST, supervisor DESC NULLS LAST, active DESC NULLS LAST, city DESC NULLS LAST,
+        statecode DESC NULLS LAST, zipcode DESC NULLS LAST, primary_job DESC NULLS LAST,
+        created_date DESC NULLS LAST, source_file DESC NULLS LAST) AS rn FROM r)
+SELECT emp_id, emp_name, ssn, email, phone_number, supervisor, active, city, statecode, zipcode, primary_job,
+       created_date, source_file
+FROM k WHERE rn = 1
+"""
+
+LATE_ARRIVAL_REPORT_SQL = "WITH " + ARRIVALS_CTE + """,
+r AS (
+  SELECT 'test_master' AS entity, a.arrival, CAST(t.order_date AS DATE) AS d
+  FROM test_master t JOIN arrivals a ON t.source_file = a.object_key WHERE t.order_date IS NOT NULL
+  UNION ALL
+  SELECT 'lab_results', a.arrival, CAST(l.result_date AS DATE)
+  FROM lab_results l JOIN arrivals a ON l.source_file = a.object_key WHERE l.result_date IS NOT NULL
+), x AS (SELECT entity, date_trunc('month', arrival)::DATE AS arrival_month, CAST(arrival AS DATE) - d AS lateness FROM r)
+SELECT entity, arrival_month, count(*) AS n_rows, count(*) FILTER (WHERE lateness > 7) AS n_late,
+       CAST(max(lateness) AS INTEGER) AS max_late_days
+FROM x GROUP BY entity, arrival_month
+"""
+
+STATUS_TRANSITION_AUDIT_SQL = "WITH " + ARRIVALS_CTE + """,
+r AS (
+  SELECT t.test_id, t.status, a.arrival,
+    CASE lower(trim(t.status)) WHEN 'ordered' THEN 0 WHEN 'in progress' THEN 1
+         WHEN 'completed' THEN 2 WHEN 'cancelled' THEN 2 END AS rnk
+  FROM test_master t JOIN arrivals a ON t.source_file = a.object_key WHERE t.test_id IS NOT NULL
+), s AS (
+  SELECT *, lag(rnk) OVER w AS prev_rnk, lag(status) OVER w AS prev_status
+  FROM r WHERE rnk IS NOT NULL WINDOW w AS (PARTITION BY test_id ORDER BY arrival, rnk)
+)
+SELECT test_id, arrival AS arrived_at, prev_status AS from_status, status AS to_status FROM s WHERE rnk < prev_rnk
+"""
+
+LATE_RESULT_RESTATEMENT_SQL = "WITH " + ARRIVALS_CTE + """,
+late AS (SELECT l.test_id FROM lab_results l JOIN arrivals a ON l.source_file = a.object_key
+         WHERE a.arrival >= TIMESTAMP '2024-06-30 00:00:00'),
+dates AS (SELECT DISTINCT test_id, CAST(order_date AS DATE) AS report_date FROM test_master
+          WHERE test_id IS NOT NULL AND order_date IS NOT NULL)
+SELECT d.report_date, count(*) AS late_results FROM late l JOIN dates d ON l.test_id = d.test_id GROUP BY d.report_date
+"""

@@ -75,3 +75,45 @@ def employee_identity_resolution(spark: SparkSession, data_dir: str) -> DataFram
     edges = ids.join(hub, "_ssn").select(F.col("emp_id").alias("src"), F.col("_hub").alias("dst"))
     cc = connected_components(edges)
     return cc.select(F.col("node").alias("emp_id"), F.col("component").alias("person_key"), F.col("size").alias("n_ids"))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) -----------
+
+LINKABLE_TOKEN_SQL = """
+SELECT emp_id, sha256(ssn || '::EHS_2026') AS ssn_token, sha256(email || '::EHS_2026') AS email_token
+FROM employee_master
+"""
+
+FORMAT_MASK_PHI_SQL = r"""
+WITH t AS (
+  SELECT emp_id, trim(ssn) AS s, trim(email) AS e, trim(phone_number) AS p,
+         regexp_replace(trim(phone_number), '[^0-9]', '', 'g') AS d
+  FROM employee_master
+)
+SELECT emp_id,
+  CASE WHEN s IS NULL THEN NULL
+       WHEN regexp_full_match(s, '[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{9}') THEN '***-**-' || right(s, 4)
+       ELSE '***-**-****' END AS masked_ssn,
+  CASE WHEN e IS NULL THEN NULL
+       WHEN regexp_full_match(e, '[^@]+@[^@]+') THEN '***@' || lower(split_part(e, '@', 2))
+       ELSE '***' END AS masked_email,
+  CASE WHEN p IS NULL THEN NULL
+       WHEN length(d) = 10 OR (length(d) = 11 AND d LIKE '1%') THEN '***-***-' || right(d, 4)
+       ELSE '***' END AS masked_phone_number
+FROM t
+"""
+
+PROVIDER_AMOUNTS_SQL = """
+SELECT provider_name, count(amount) AS amount_count, sum(amount) AS amount_sum
+FROM test_master GROUP BY provider_name
+"""
+
+RESULTS_WITH_EMPLOYEES_SQL = """
+SELECT l.result_id, l.source_file, l.emp_id, e.statecode, e.city, e.active
+FROM lab_results l LEFT JOIN employee_master e ON l.emp_id = e.emp_id
+"""
+
+RESULTS_WITH_CODES_SQL = """
+SELECT l.*, c.analyte, c.ref_low, c.ref_high, c.result_kind
+FROM lab_results l LEFT JOIN lab_codes c ON l.loinc_code = c.loinc_code
+"""

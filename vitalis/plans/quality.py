@@ -227,3 +227,140 @@ def column_profile(spark: SparkSession, data_dir: str, tables: tuple[str, ...] =
         F.col("n_distinct").cast("long"),
         F.col("max_length").cast("int"),
     )
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) -----------
+
+LANDING_VERDICTS_SQL = r"""
+WITH x AS (
+  SELECT file_id, bucket, object_key, lookup_error, file_size,
+         regexp_replace(regexp_extract(object_key, '([^/]*)$', 1), '^\.+', '') AS seg
+  FROM landing_files
+), y AS (
+  SELECT *, CASE WHEN strpos(seg, '.') > 0 THEN lower(regexp_extract(seg, '\.([^.]*)$', 1)) END AS ext
+  FROM x
+), z AS (
+  SELECT file_id,
+    CAST(CASE
+      WHEN bucket IS NULL OR bucket = '' OR object_key IS NULL OR object_key = '' THEN 400
+      WHEN NOT coalesce(ext IN ('csv', 'parquet', 'json', 'hl7'), false) THEN 422
+      WHEN lookup_error = 'NoSuchKey' THEN 404
+      WHEN lookup_error IS NOT NULL THEN 500
+      WHEN coalesce(file_size, 0) < 32 THEN 422
+      ELSE 200 END AS INTEGER) AS status_code
+  FROM y
+)
+SELECT file_id, status_code, status_code = 200 AS is_valid FROM z
+"""
+
+TEMPORAL_GATE_RESULTS_SQL = """
+SELECT *, CASE WHEN coalesce(CAST(result_date AS DATE) <= DATE '2024-12-31', false) THEN NULL
+               ELSE 'TEMPORAL_VIOLATION' END AS quarantine_reason
+FROM lab_results
+"""
+
+REFERENTIAL_VALID_TESTS_SQL = """
+SELECT t.* FROM test_master t
+WHERE EXISTS (SELECT 1 FROM employee_master e WHERE e.emp_id = t.emp_id)
+"""
+
+REFERENTIAL_ORPHAN_TESTS_SQL = """
+SELECT t.*, 'ORPHAN_KEY_emp_id' AS quarantine_reason FROM test_master t
+WHERE NOT EXISTS (SELECT 1 FROM employee_master e WHERE e.emp_id = t.emp_id)
+"""
+
+LIFECYCLE_GATE_SQL = """
+WITH dated AS (SELECT DISTINCT test_id FROM lab_results WHERE test_id IS NOT NULL AND result_date IS NOT NULL)
+SELECT t.*,
+  CASE WHEN (lower(t.status) = 'completed' AND d.test_id IS NULL)
+         OR (lower(t.status) = 'cancelled' AND d.test_id IS NOT NULL) THEN 'LIFECYCLE_ERROR' END AS quarantine_reason
+FROM test_master t LEFT JOIN dated d ON t.test_id = d.test_id
+"""
+
+MANDATORY_GATE_TESTS_SQL = """
+SELECT *, CASE WHEN test_id IS NULL THEN 'MISSING_test_id'
+               WHEN emp_id IS NULL THEN 'MISSING_emp_id'
+               WHEN order_date IS NULL THEN 'MISSING_order_date'
+               WHEN status IS NULL THEN 'MISSING_status' END AS quarantine_reason
+FROM test_master
+"""
+
+DOMAIN_GATE_TESTS_SQL = """
+SELECT *, CASE WHEN status IS NOT NULL AND status NOT IN ('Ordered', 'In Progress', 'Completed', 'Cancelled')
+               THEN 'INVALID_DOMAIN_status' END AS quarantine_reason
+FROM test_master
+"""
+
+CONTRACT_GATES_TESTS_SQL = """
+WITH dated AS (SELECT DISTINCT test_id FROM lab_results WHERE test_id IS NOT NULL AND result_date IS NOT NULL),
+emps AS (SELECT DISTINCT emp_id FROM employee_master WHERE emp_id IS NOT NULL),
+r AS (
+  SELECT t.*, list_filter([
+    CASE WHEN t.test_id IS NULL THEN 'MISSING_test_id' END,
+    CASE WHEN t.emp_id IS NULL THEN 'MISSING_emp_id' END,
+    CASE WHEN t.order_date IS NULL THEN 'MISSING_order_date' END,
+    CASE WHEN t.status IS NULL THEN 'MISSING_status' END,
+    CASE WHEN t.status IS NOT NULL AND t.status NOT IN ('Ordered', 'In Progress', 'Completed', 'Cancelled') THEN 'INVALID_DOMAIN_status' END,
+    CASE WHEN t.order_date IS NOT NULL AND CAST(t.order_date AS DATE) > DATE '2024-12-31' THEN 'TEMPORAL_VIOLATION' END,
+    CASE WHEN t.emp_id IS NOT NULL AND e.emp_id IS NULL THEN 'ORPHAN_KEY_emp_id' END,
+    CASE WHEN (lower(t.status) = 'completed' AND d.test_id IS NULL)
+           OR (lower(t.status) = 'cancelled' AND d.test_id IS NOT NULL) THEN 'LIFECYCLE_ERROR' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM test_master t
+  LEFT JOIN emps e ON t.emp_id = e.emp_id
+  LEFT JOIN dated d ON t.test_id = d.test_id
+)
+SELECT *, reasons[1] AS quarantine_reason FROM r
+"""
+
+DQ_METRICS_SQL = """
+WITH f AS (
+  SELECT 'employee_master' AS entity, 'MISSING_emp_id' AS rule, count(*) FILTER (WHERE emp_id IS NULL) AS rejected_rows, count(*) AS total_rows FROM employee_master
+  UNION ALL SELECT 'employee_master', 'MISSING_active', count(*) FILTER (WHERE active IS NULL), count(*) FROM employee_master
+  UNION ALL SELECT 'employee_master', 'MISSING_created_date', count(*) FILTER (WHERE created_date IS NULL), count(*) FROM employee_master
+  UNION ALL SELECT 'employee_master', 'TEMPORAL_VIOLATION', count(*) FILTER (WHERE NOT coalesce(CAST(created_date AS DATE) <= DATE '2024-12-31', false)), count(*) FROM employee_master
+  UNION ALL SELECT 'test_master', 'MISSING_test_id', count(*) FILTER (WHERE test_id IS NULL), count(*) FROM test_master
+  UNION ALL SELECT 'test_master', 'MISSING_emp_id', count(*) FILTER (WHERE emp_id IS NULL), count(*) FROM test_master
+  UNION ALL SELECT 'test_master', 'MISSING_order_date', count(*) FILTER (WHERE order_date IS NULL), count(*) FROM test_master
+  UNION ALL SELECT 'test_master', 'MISSING_status', count(*) FILTER (WHERE status IS NULL), count(*) FROM test_master
+  UNION ALL SELECT 'test_master', 'TEMPORAL_VIOLATION', count(*) FILTER (WHERE NOT coalesce(CAST(order_date AS DATE) <= DATE '2024-12-31', false)), count(*) FROM test_master
+  UNION ALL SELECT 'lab_results', 'MISSING_result_id', count(*) FILTER (WHERE result_id IS NULL), count(*) FROM lab_results
+  UNION ALL SELECT 'lab_results', 'MISSING_test_id', count(*) FILTER (WHERE test_id IS NULL), count(*) FROM lab_results
+  UNION ALL SELECT 'lab_results', 'MISSING_emp_id', count(*) FILTER (WHERE emp_id IS NULL), count(*) FROM lab_results
+  UNION ALL SELECT 'lab_results', 'MISSING_result_date', count(*) FILTER (WHERE result_date IS NULL), count(*) FROM lab_results
+  UNION ALL SELECT 'lab_results', 'MISSING_result_status', count(*) FILTER (WHERE result_status IS NULL), count(*) FROM lab_results
+  UNION ALL SELECT 'lab_results', 'TEMPORAL_VIOLATION', count(*) FILTER (WHERE NOT coalesce(CAST(result_date AS DATE) <= DATE '2024-12-31', false)), count(*) FROM lab_results
+)
+SELECT entity, rule, CAST(rejected_rows AS BIGINT) AS rejected_rows, CAST(total_rows AS BIGINT) AS total_rows,
+       rejected_rows / total_rows AS reject_rate, rejected_rows / total_rows > 0.01 AS breached
+FROM f
+"""
+
+QUARANTINE_REPLAY_SQL = """
+WITH known AS (SELECT DISTINCT emp_id FROM employee_master
+               WHERE emp_id IS NOT NULL AND CAST(created_date AS DATE) <= DATE '2023-06-30'),
+allemp AS (SELECT DISTINCT emp_id FROM employee_master WHERE emp_id IS NOT NULL)
+SELECT t.*, (t.emp_id IN (SELECT emp_id FROM allemp)) IS TRUE AS released
+FROM test_master t
+WHERE t.emp_id IS NULL OR t.emp_id NOT IN (SELECT emp_id FROM known)
+"""
+
+LANDING_FRESHNESS_GAPS_SQL = r"""
+WITH x AS (
+  SELECT object_key, event_time, bucket, lookup_error, file_size,
+         regexp_replace(regexp_extract(object_key, '([^/]*)$', 1), '^\.+', '') AS seg
+  FROM landing_files
+), v AS (
+  SELECT object_key, event_time FROM x
+  WHERE NOT (bucket IS NULL OR bucket = '' OR object_key IS NULL OR object_key = '')
+    AND strpos(seg, '.') > 0 AND lower(regexp_extract(seg, '\.([^.]*)$', 1)) IN ('csv', 'parquet', 'json', 'hl7')
+    AND lookup_error IS NULL AND coalesce(file_size, 0) >= 32
+), d AS (
+  SELECT DISTINCT split_part(object_key, '/', 2) AS entity, CAST(event_time AS DATE) AS day
+  FROM v WHERE split_part(object_key, '/', 1) = 'bronze' AND len(string_split(object_key, '/')) >= 2
+), n AS (
+  SELECT entity, day, lead(day) OVER (PARTITION BY entity ORDER BY day) AS nxt FROM d
+)
+SELECT entity, day + 1 AS gap_start, nxt - 1 AS gap_end, CAST(nxt - day - 1 AS INTEGER) AS gap_days
+FROM n WHERE nxt - day > 1
+"""
