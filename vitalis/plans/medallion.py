@@ -27,6 +27,17 @@ SUMMARY_COLUMNS = [
 ]
 
 
+def summary_write_tasks(spark: SparkSession) -> int:
+    """Write tasks for the daily summary.
+
+    The summary holds one row per (date, state), so its size is bounded by the calendar
+    and the state list, never by data volume, and a hash split on the date cannot skew.
+    Spreading it over the shuffle partitions keeps its many small date files from being
+    written one after another by a single coalesced task.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_gold(spark: SparkSession, lake: str, as_of: dt.date | str = AS_OF) -> dict[str, DataFrame | str]:
     """Build and write the three gold marts from the written silver tables.
 
@@ -45,7 +56,7 @@ def build_gold(spark: SparkSession, lake: str, as_of: dt.date | str = AS_OF) ->
 
     summary_path = f"{lake}/{marts.summary_path}"
     summary = daily_summary(fact, as_of).select(*SUMMARY_COLUMNS).cache()
-    write_partitioned(summary, summary_path, marts.summary_partition_by)
+    write_partitioned(summary, summary_path, marts.summary_partition_by, target_partitions=summary_write_tasks(spark))
     fact.unpersist()
 
     fhir_path = f"{lake}/{marts.fhir_path}"
