@@ -112,3 +112,10 @@ def test_percentile_jobs_agree_within_rank_error(spark, sf01):
     assert exact.keys() == approx.keys()
     for k, r in exact.items():
         assert r["n_results"] == approx[k]["n_results"]
+
+
+def test_incremental_fact_merge_equals_rebuild(spark, odd):
+    _lake(spark)
+    merged = current.fact_incremental_merge(spark, odd)
+    rebuilt = current.fact_from_current(spark, odd)
+    assert merged.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(merged).count() == 0

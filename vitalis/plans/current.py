@@ -20,8 +20,8 @@ from vitalis.functions.text import norm_lower
 from vitalis.operators.dedup import greatest_row_order, latest_per_key
 from vitalis.operators.marts import with_fact_flags
 from vitalis.plans.silver import AS_OF
-from vitalis.session import lake_root
-from vitalis.sinks.writers import write_partitioned
+from vitalis.session import cut_lineage, lake_root
+from vitalis.sinks.writers import overwrite_partitions, write_partitioned
 from vitalis.sources.landing import with_arrival
 from vitalis.sources.tables import read_entity, read_table
 
@@ -176,11 +176,19 @@ def late_result_restatement(spark: SparkSession, data_dir: str, cutoff: dt.datet
     return touched.groupBy("report_date").agg(F.count(F.lit(1)).alias("late_results"))
 
 
-def fact_from_current(spark: SparkSession, data_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
-    """The test-order fact over the current tables (valid tests and results, all employees)."""
-    tests = current_table(spark, data_dir, "test_master").filter(on_or_before(F.col("order_date"), as_of))
-    labs = current_table(spark, data_dir, "lab_results").filter(on_or_before(F.col("result_date"), as_of))
-    emps = current_table(spark, data_dir, "employee_master")
+def current_as_of(spark: SparkSession, data_dir: str, entity: str, arrived_by: F.Column | None = None) -> DataFrame:
+    """Current rows of an entity counting only files that arrived by a point (all when None)."""
+    c = load_catalog()[entity]
+    rows = arrived(spark, data_dir, entity)
+    if arrived_by is not None:
+        rows = rows.filter(arrived_by)
+    return latest_per_key(rows, c.business_keys[0], c.table_columns()).drop("arrival")
+
+
+def fact_over(tests: DataFrame, labs: DataFrame, emps: DataFrame, as_of: dt.date | str = AS_OF) -> DataFrame:
+    """The test-order fact over current tests, results and employees (valid dates only)."""
+    tests = tests.filter(on_or_before(F.col("order_date"), as_of))
+    labs = labs.filter(on_or_before(F.col("result_date"), as_of))
     res = labs.select(F.col("test_id").alias("_r"), "result_id", "result_date", "result_status")
     emp = emps.select(F.col("emp_id").alias("_e"), "statecode")
     f = (
@@ -190,17 +198,94 @@ def fact_from_current(spark: SparkSession, data_dir: str, as_of: dt.date | str =
         .drop("_r", "_e")
     )
     f = with_fact_flags(f, as_of)
-    return f.select(
-        "test_id", "result_id", "emp_id", "status", "order_date", "result_date", "result_status",
-        "statecode", "order_dt", "result_dt", "tat_days", "is_abnormal", "is_overdue", "followup_priority",
+    return f.select(*INCREMENTAL_FACT_COLUMNS)
+
+
+INCREMENTAL_FACT_COLUMNS = [
+    "test_id", "result_id", "emp_id", "status", "order_date", "result_date", "result_status",
+    "statecode", "order_dt", "result_dt", "tat_days", "is_abnormal", "is_overdue", "followup_priority",
+]
+
+
+def fact_from_current(spark: SparkSession, data_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
+    """The test-order fact over the current tables (valid tests and results, all employees)."""
+    return fact_over(
+        current_table(spark, data_dir, "test_master"),
+        current_table(spark, data_dir, "lab_results"),
+        current_table(spark, data_dir, "employee_master"),
+        as_of,
     )
 
 
-def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact kept in step with the current tables; equals a rebuild from them."""
-    fact = fact_from_current(spark, data_dir)
-    write_partitioned(fact, f"{lake_root(spark)}/current/fact_test_order", ["order_dt"])
-    return fact
+def merge_fact_drops(
+    spark: SparkSession,
+    fact_path: str,
+    tests: DataFrame,
+    labs: DataFrame,
+    emps: DataFrame,
+    changed_tests: DataFrame,
+    changed_results: DataFrame | None = None,
+    as_of: dt.date | str = AS_OF,
+) -> None:
+    """Merge a drop into the written fact, rewriting only the order dates it touches.
+
+    ``changed_tests`` holds the test ids whose test, results or employee changed in the
+    drop; ``changed_results`` the result ids re-sent in it, whose earlier test (which a
+    correction may have moved them away from) is looked up in the written fact. Touched dates are their order dates before (in the written fact) and after (in
+    the current tests); those partitions are rebuilt from the current tables, so a
+    replaced test or result replaces its rows and a test's placeholder row disappears
+    once a result exists. Other partitions are not rewritten.
+    """
+    written = spark.read.parquet(fact_path)
+    ids = changed_tests.select(F.col("test_id").alias("_tid"))
+    if changed_results is not None:
+        moved = written.join(
+            changed_results.select(F.col("result_id").alias("_rid")), F.col("result_id") == F.col("_rid"), "left_semi"
+        )
+        ids = ids.unionByName(moved.select(F.col("test_id").alias("_tid")))
+    ids = ids.filter(F.col("_tid").isNotNull()).distinct()
+    old = written.join(ids, F.col("test_id") == F.col("_tid"), "left_semi").select("order_dt")
+    new = tests.join(ids, F.col("test_id") == F.col("_tid"), "left_semi").select(as_date(F.col("order_date")).alias("order_dt"))
+    # Materialised before the rewrite: the plan must not read the folder it replaces.
+    touched = cut_lineage(old.unionByName(new).filter(F.col("order_dt").isNotNull()).distinct())
+    touched_tests = tests.withColumn("_d", as_date(F.col("order_date"))).join(
+        touched, F.col("_d") == F.col("order_dt"), "left_semi"
+    ).drop("_d")
+    rebuilt = fact_over(touched_tests, labs, emps, as_of)
+    overwrite_partitions(rebuilt, fact_path, ["order_dt"])
+
+
+def fact_incremental_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime = RESTATEMENT_CUTOFF) -> DataFrame:
+    """The fact kept in step with the current tables as drops arrive.
+
+    Drops arriving before ``cutoff`` build the fact; the later drops are then merged as
+    one batch, rewriting only the order dates they touch. The result equals a rebuild from
+    the current tables.
+    """
+    path = f"{lake_root(spark)}/current/fact_test_order"
+    early = F.col("arrival") < F.lit(cutoff)
+    first = fact_over(
+        current_as_of(spark, data_dir, "test_master", early),
+        current_as_of(spark, data_dir, "lab_results", early),
+        current_as_of(spark, data_dir, "employee_master", early),
+    )
+    write_partitioned(first, path, ["order_dt"])
+    late = ~early
+    changed = (
+        arrived(spark, data_dir, "test_master").filter(late).select("test_id")
+        .unionByName(arrived(spark, data_dir, "lab_results").filter(late).select("test_id"))
+    )
+    emp_changed = arrived(spark, data_dir, "employee_master").filter(late).select("emp_id").distinct()
+    tests_now = current_table(spark, data_dir, "test_master")
+    changed = changed.unionByName(tests_now.join(emp_changed, "emp_id", "left_semi").select("test_id"))
+    merge_fact_drops(
+        spark, path, tests_now,
+        current_table(spark, data_dir, "lab_results"),
+        current_table(spark, data_dir, "employee_master"),
+        changed.filter(F.col("test_id").isNotNull()),
+        arrived(spark, data_dir, "lab_results").filter(late).select("result_id"),
+    )
+    return spark.read.parquet(path).select(*INCREMENTAL_FACT_COLUMNS)
 
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) -----------
