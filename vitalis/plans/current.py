@@ -4,8 +4,8 @@ A row *arrives* with its file: the earliest clean landing notification of its
 ``source_file``. Merging drops in arrival order so that a later message replaces the
 earlier version of its key has a closed form: per key, the row from the latest-arriving
 file (ties to the greatest row). The batch jobs compute that directly in one windowed
-pass, which equals merging drop by drop however the drops are batched; the streaming
-module merges the same way one micro-batch at a time.
+pass, which equals merging drop by drop however the drops are batched; ``merge_latest``
+merges one batch into an existing target the same way.
 """
 
 from __future__ import annotations
