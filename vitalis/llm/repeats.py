@@ -48,9 +48,11 @@ def lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
 def repeated_anchors(keyed: DataFrame, anchors: Callable[[np.ndarray], np.ndarray]) -> tuple[DataFrame, DataFrame]:
     """Which texts occur once or more often, and which anchors of each text occur again.
 
-    ``anchors`` maps a text's bytes to its anchors. Returns ``text_key, id, copies`` (``id``
-    being the smallest of the rows with that text) and ``text_key, anchors``. A copied text
+    ``anchors`` maps a text's bytes to its anchors. Returns ``text_key, text_no, first_id,
+    copies`` (``first_id`` being the smallest id of the rows with that text) and ``text_no,
+    anchors``. A copied text
     counts once here; its caller knows from ``copies`` that all of it is repeated.
+    ``text_no`` numbers the texts; it is written out once, so it stays the same on retries.
     """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,10 +63,10 @@ def repeated_anchors(keyed: DataFrame, anchors: Callable[[np.ndarray], np.ndarra
     id_type = keyed.schema["id"].dataType.simpleString()
     path = fresh_path(keyed.sparkSession, "anchors")
     keyed.mapInArrow(sample, f"id {id_type}, text_key binary, anchors array<bigint>").groupBy("text_key").agg(
-        F.min("id").alias("id"), F.count("*").alias("copies"), F.first("anchors").alias("anchors")
-    ).write.parquet(path)
+        F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("anchors").alias("anchors")
+    ).withColumn("text_no", F.monotonically_increasing_id()).write.parquet(path)
     texts = keyed.sparkSession.read.parquet(path)
-    single = texts.select("text_key", F.explode("anchors").alias("anchor"))
+    single = texts.select("text_no", F.explode("anchors").alias("anchor"))
     again = single.groupBy("anchor").count().where("count > 1").select("anchor")
-    shared = single.join(again, "anchor", "left_semi").groupBy("text_key").agg(F.collect_set("anchor").alias("anchors"))
+    shared = single.join(again, "anchor", "left_semi").groupBy("text_no").agg(F.collect_set("anchor").alias("anchors"))
     return texts.drop("anchors"), shared

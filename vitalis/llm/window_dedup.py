@@ -47,7 +47,7 @@ def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for raw, key, anchors, first in zip(text_bytes(b["text"]), b["text_key"], b["anchors"], b["first"].to_pylist()):
+            for raw, key, anchors, first in zip(text_bytes(b["text"]), b["text_no"], b["anchors"], b["first"].to_pylist()):
                 if not first:
                     continue
                 words = _words(raw)
@@ -60,18 +60,18 @@ def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: s
                         pa.repeat(key, len(at)),
                         pa.array(at.astype(np.int32)),
                     ],
-                    ["hash", "check", "text_key", "start"],
+                    ["hash", "check", "text_no", "start"],
                 )
 
-    chosen = shared.join(texts.withColumnRenamed("id", "first_id"), "text_key")
+    chosen = shared.join(texts, "text_no")
     windows = (
         keyed.join(chosen, "text_key")
-        .select("text", "text_key", "anchors", F.col("id").eqNullSafe(F.col("first_id")).alias("first"))
-        .mapInArrow(hashed, "hash bigint, check int, text_key binary, start int")
+        .select("text", "text_no", "anchors", F.col("id").eqNullSafe(F.col("first_id")).alias("first"))
+        .mapInArrow(hashed, "hash bigint, check int, text_no bigint, start int")
     )
     again = windows.groupBy("hash", "check").count().where("count > 1").select("hash", "check")
-    starts = windows.join(again, ["hash", "check"], "left_semi").groupBy("text_key").agg(F.collect_list("start").alias("starts"))
-    verdicts = texts.select("text_key", (F.col("copies") > 1).alias("copied")).join(starts, "text_key", "left")
+    starts = windows.join(again, ["hash", "check"], "left_semi").groupBy("text_no").agg(F.collect_list("start").alias("starts"))
+    verdicts = texts.select("text_key", "text_no", (F.col("copies") > 1).alias("copied")).join(starts, "text_no", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -91,7 +91,7 @@ def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: s
             )
 
     id_type = keyed.schema["id"].dataType.simpleString()
-    return keyed.join(verdicts, "text_key", "left").select("id", "text", "copied", "starts").mapInArrow(
+    return keyed.join(verdicts, "text_key").select("id", "text", "copied", "starts").mapInArrow(
         cut, f"`{id_col}` {id_type}, n_words bigint, n_removed bigint, kept_text string"
     )
 
