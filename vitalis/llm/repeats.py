@@ -67,6 +67,10 @@ def repeated_anchors(keyed: DataFrame, anchors: Callable[[np.ndarray], np.ndarra
     ).withColumn("text_no", F.monotonically_increasing_id()).write.parquet(path)
     texts = keyed.sparkSession.read.parquet(path)
     single = texts.select("text_no", F.explode("anchors").alias("anchor"))
-    again = single.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Read from a table, both sides of the join are plain shuffles, which adaptive execution
+    # can split where one anchor is in a large share of all texts.
+    again = fresh_path(keyed.sparkSession, "repeated-anchors")
+    single.groupBy("anchor").count().where("count > 1").select("anchor").write.parquet(again)
+    again = keyed.sparkSession.read.parquet(again)
     shared = single.join(again, "anchor", "left_semi").groupBy("text_no").agg(F.collect_set("anchor").alias("anchors"))
     return texts.drop("anchors"), shared

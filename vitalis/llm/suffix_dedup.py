@@ -21,7 +21,7 @@ from vitalis.llm.hashing import U, powers, prefix_hashes, window_anchors
 from vitalis.llm.repeats import keyed_texts, repeated_anchors, text_bytes
 
 #: A group is sorted once this many bytes of it and its neighbours are gathered.
-GATHER_BYTES = 4 << 20
+GATHER_BYTES = 1 << 20
 
 
 class Suffixes:
@@ -158,24 +158,40 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
                 )
 
     def judged(pieces: list[pa.RecordBatch]) -> pa.RecordBatch:
-        """Sort the suffixes of whole anchor groups and report repeated starts as runs."""
-        t = pa.Table.from_batches(pieces)
-        column = t["segment"].combine_chunks()
-        views = list(text_bytes(column))
+        """The repeated stretches of whole anchor groups.
+
+        All of a segment that is there more than once is repeated. Segments that are there
+        once take part in the sort, with one copy of each other segment of their group.
+        """
+        t = pa.Table.from_batches(pieces).combine_chunks()
+        anchors, keys, starts = t["anchor"].to_numpy(), t["text_no"].to_numpy(), t["start"].to_numpy()
+        coded = t["segment"].chunk(0).dictionary_encode()
+        code, views = coded.indices.to_numpy(), list(text_bytes(coded.dictionary))
+        row = np.zeros(len(views), np.int64)
+        row[code] = np.arange(len(code))
         sizes = np.array([len(v) for v in views])
-        begins = np.cumsum(sizes) - sizes
-        suffixes = Suffixes(np.concatenate(views), length)
-        windows = np.ones(len(suffixes.raw), bool)
-        for k in range(1, length):
-            windows[begins + sizes - k] = False
-        marks = np.zeros(len(windows), bool)
-        marks[suffixes.repeated(np.flatnonzero(windows))] = True
-        a, z = _runs(marks)  # a segment ends in places without a window, so runs stay within
-        of = np.searchsorted(begins, a, side="right") - 1
-        at = t["start"].to_numpy()[of] + a - begins[of]
+        single = np.bincount(code) == 1
+        copied = ~single[code]
+        out = [(keys[copied], starts[copied], starts[copied] + sizes[code[copied]])]
+
+        sorted_ = np.flatnonzero(np.isin(anchors[row], anchors[row[single]]))
+        if len(sorted_):
+            row, single, sizes = row[sorted_], single[sorted_], sizes[sorted_]
+            begins = np.cumsum(sizes) - sizes
+            suffixes = Suffixes(np.concatenate([views[i] for i in sorted_]), length)
+            steps = np.zeros(len(suffixes.raw) + 1, np.int8)
+            steps[begins] += 1
+            steps[begins + sizes - length + 1] -= 1
+            marks = np.zeros(len(suffixes.raw), bool)
+            marks[suffixes.repeated(np.flatnonzero(np.cumsum(steps[:-1], dtype=np.int8)))] = True
+            a, z = _runs(marks)  # a segment's last bytes start no window, so runs stay within
+            of = np.searchsorted(begins, a, side="right") - 1
+            a, z, of = a[single[of]], z[single[of]], of[single[of]]
+            at = starts[row[of]] + a - begins[of]
+            out.append((keys[row[of]], at, at + z - a + length - 1))
+        text_no, from_, to = (np.concatenate(x) for x in zip(*out))
         return pa.RecordBatch.from_arrays(
-            [t["text_no"].combine_chunks().take(pa.array(of)), pa.array(at.astype(np.int32)), pa.array((at + z - a + length - 1).astype(np.int32))],
-            ["text_no", "from", "to"],
+            [pa.array(text_no), pa.array(from_.astype(np.int32)), pa.array(to.astype(np.int32))], ["text_no", "from", "to"]
         )
 
     def sort_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
