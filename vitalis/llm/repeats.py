@@ -14,18 +14,21 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalis.session import fresh_path
 
 
+def text_key(text: Column) -> Column:
+    """A 128-bit digest of a text; a null text counts as an empty one."""
+    return F.unhex(F.substring(F.sha2(F.coalesce(text.cast("string"), F.lit("")), 256), 1, 32))
+
+
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id, text, text_key`` of every row; a null text counts as an empty one."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    return docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn(
-        "text_key", F.unhex(F.substring(F.sha2(F.col("text"), 256), 1, 32))
-    )
+    return docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("text_key", text_key(F.col("text")))
 
 
 def text_bytes(column: pa.Array) -> Iterator[np.ndarray]:
