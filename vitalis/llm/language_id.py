@@ -85,7 +85,8 @@ def learn_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str
     rows = rows.where("lang IS NOT NULL AND text IS NOT NULL")
     share = rows.groupBy("lang").agg(F.least(F.lit(1.0), TEXTS_PER_LANGUAGE / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    chosen = rows.join(share, "lang").where(draw < F.col("share")).select("lang", "text")
+    # One row per language, like the prototypes that every task gets; texts stay in place.
+    chosen = rows.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("lang", "text")
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
