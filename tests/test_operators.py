@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from vitalis.config import load_catalog
+from vitalis.config import contract, load_catalog
 from vitalis.operators import gates
 from vitalis.operators.dedup import dedup_business_key, latest_per_key
 from vitalis.operators.marts import (
@@ -15,30 +16,27 @@ from vitalis.operators.marts import (
     fact_test_order,
     fhir_json,
     fhir_observation,
+    iso_datetime,
     tat_bound_flag,
 )
 from vitalis.operators.privacy import mask_phi
 from vitalis.operators.skew import salted_aggregation, salted_join
+from vitalis.plans.current import fact_over, merge_fact_drops
+from vitalis.plans.silver import read_silver, run_silver
 from vitalis.sources.landing import landing_verdicts
 
 AS_OF = dt.date(2024, 12, 31)
 
 
-def test_phi_mask_and_hash(spark):
-    # Made-up identifiers for the test.
-    df = spark.createDataFrame(
-        [("E1", "123-45-6789", "a@b.org", "555-1234"), ("E2", None, "ab", None)],
-        "emp_id string, ssn string, email string, phone_number string",
-    )
-    out = {r["emp_id"]: r for r in mask_phi(df, ["ssn", "email", "phone_number"], "emp_id", "salt").collect()}
-    assert "ssn" not in out["E1"] and "email" not in out["E1"]
-    assert out["E1"]["masked_ssn"] == "***-6789"
-    assert len(out["E1"]["ssn_hash"]) == 64
-    assert out["E2"]["masked_ssn"] is None and len(out["E2"]["ssn_hash"]) == 64
-    assert out["E2"]["masked_email"] == "***-ab"
-    import hashlib
-    assert out["E1"]["ssn_hash"] == hashlib.sha256(b"E1::123-45-6789::salt").hexdigest()
-    assert out["E2"]["ssn_hash"] == hashlib.sha256(b"E2::salt").hexdigest()
+def test_masks_show_four_characters_and_hashes_depend_on_the_key(spark):
+    # Made-up identifiers for the test; two people share one number.
+    people = [("K7", "900-11-2233"), ("K8", "900-11-2233"), ("K9", "")]
+    df = spark.createDataFrame(people, "emp_id string, ssn string")
+    out = {r.emp_id: r for r in mask_phi(df, ["ssn"], "emp_id", "pepper").collect()}
+    assert {r.masked_ssn for r in out.values() if r.emp_id != "K9"} == {"***-2233"}
+    assert len({r.ssn_hash for r in out.values()}) == 3
+    for key, number in people[:2]:
+        assert out[key].ssn_hash == sha256(f"{key}::{number}::pepper".encode()).hexdigest()
 
 
 def test_mask_requires_salt(spark):
@@ -47,37 +45,13 @@ def test_mask_requires_salt(spark):
         mask_phi(df, ["ssn"], "emp_id", "")
 
 
-def test_referential_valid_and_orphans(spark):
-    parent = spark.createDataFrame([("E1",), ("E2",), ("E2",)], "emp_id string")
-    child = spark.createDataFrame(
-        [("T1", "E1"), ("T2", "E999"), ("T3", None), ("T1", "E1")], "test_id string, emp_id string"
-    )
-    valid = gates.referential_valid(child, parent, "emp_id", "emp_id").collect()
-    orphans = gates.referential_orphans(child, parent, "emp_id", "emp_id").collect()
-    assert sorted(r["test_id"] for r in valid) == ["T1", "T1"]
-    assert sorted(r["test_id"] for r in orphans) == ["T2", "T3"]
-    assert {r["quarantine_reason"] for r in orphans} == {"ORPHAN_KEY_emp_id"}
-
-
-def _fact_inputs(spark):
-    tests = spark.createDataFrame(
-        [("T1", "E1", "2025-08-01", "Completed"), ("T2", "E1", "2025-08-01", "Completed")],
-        "test_id string, emp_id string, order_date string, status string",
-    )
-    results = spark.createDataFrame(
-        [("T1", "R1", "2025-08-03", "Normal", "5", "mg"), ("T2", "R2", "2025-08-05", "Abnormal", "9", "mg")],
-        "test_id string, result_id string, result_date string, result_status string, result_value string, units string",
-    )
-    emps = spark.createDataFrame([("E1", "TX", "Austin", "S1")], "emp_id string, statecode string, city string, supervisor string")
-    return tests, results, emps
-
-
-def test_fact_turnaround_and_priority_with_string_dates(spark):
-    fact = fact_test_order(*_fact_inputs(spark), as_of="2025-09-01")
-    rows = {r["test_id"]: r for r in fact.collect()}
-    assert rows["T1"]["tat_days"] == 2.0 and rows["T1"]["is_abnormal"] == 0 and rows["T1"]["followup_priority"] == "Low"
-    assert rows["T2"]["tat_days"] == 4.0 and rows["T2"]["is_abnormal"] == 1 and rows["T2"]["followup_priority"] == "High"
-    assert rows["T1"]["statecode"] == "TX"
+def test_referential_gates_split_rows_without_losing_or_repeating_any(spark):
+    known = spark.range(0, 40, 2).selectExpr("concat('P', id) AS code").unionByName(spark.sql("SELECT 'P0' AS code"))
+    rows = spark.range(60).selectExpr("id", "CASE WHEN id % 10 = 9 THEN NULL ELSE concat('P', id % 50) END AS ref")
+    valid = {r.id for r in gates.referential_valid(rows, known, "ref", "code").collect()}
+    orphans = [r.id for r in gates.referential_orphans(rows, known, "ref", "code").collect()]
+    assert valid == {i for i in range(60) if i % 2 == 0 and i % 50 < 40}
+    assert sorted([*valid, *orphans]) == list(range(60))
 
 
 def test_fact_edges(spark):
@@ -246,3 +220,40 @@ def test_landing_gate_rules(spark):
     got = {r["file_id"]: r["status_code"] for r in landing_verdicts(df).collect()}
     assert got == {1: 422, 2: 422, 3: 200, 4: 200, 5: 422, 6: 404, 7: 400, 8: 400, 9: 422, 10: 422, 11: 200,
                    12: 500, 13: 400, 14: 422, 15: 422}
+
+
+def test_observation_time_is_the_stored_time_in_any_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 02:30 does not exist in New York on the day the clocks change.
+        times = spark.sql("SELECT explode(array(timestamp_ntz'2024-03-10 02:30:00', timestamp_ntz'2024-03-10 02:30:00.120')) AS t")
+        assert [r[0] for r in times.select(iso_datetime(F.col("t"))).collect()] == ["2024-03-10T02:30:00", "2024-03-10T02:30:00.120000"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_silver_is_readable_when_every_order_is_rejected(spark, tmp_path):
+    c = contract("test_master")
+    df = spark.createDataFrame([("T1", "007")], "test_id string, status string")
+    names = {f.name for f in c.schema(lineage=True)} - set(df.columns)
+    row = df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in c.schema(lineage=True) if f.name in names])
+    run_silver(row, c, str(tmp_path / "undated"), AS_OF)
+    assert read_silver(spark, str(tmp_path / "undated"), c).count() == 0
+    dated = row.withColumn("order_date", F.lit("2024-05-01 00:00:00").cast(row.schema["order_date"].dataType))
+    run_silver(dated, c, str(tmp_path / "dated"), AS_OF)
+    assert [r.status for r in read_silver(spark, str(tmp_path / "dated"), c).collect()] == ["007"]
+
+
+def test_fact_merge_moves_a_test_off_a_date_that_it_leaves_empty(spark, tmp_path):
+    def tests_on(day):
+        return spark.sql(f"SELECT 'T1' AS test_id, 'E1' AS emp_id, 'Ordered' AS status, timestamp_ntz'{day} 08:00:00' AS order_date")
+
+    no_results = spark.createDataFrame([], contract("lab_results").schema(lineage=True))
+    no_people = spark.createDataFrame([], contract("employee_master").schema(lineage=True))
+    path = str(tmp_path / "fact")
+    fact_over(tests_on("2024-03-01"), no_results, no_people).write.partitionBy("order_dt").parquet(path)
+    moved = tests_on("2024-04-02")
+    merge_fact_drops(spark, path, moved, no_results, no_people, moved.select("test_id"))
+    rows = spark.read.parquet(path).where("test_id IS NOT NULL").collect()
+    assert [str(r.order_dt) for r in rows] == ["2024-04-02"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import Column, functions as F
-from pyspark.sql.types import DateType, StringType
+from pyspark.sql.types import DateType
 
 
 def as_date(c: Column | str) -> Column:
@@ -14,23 +14,11 @@ def as_date(c: Column | str) -> Column:
     return col.try_cast(DateType())
 
 
-def as_date_typed(df, name: str) -> Column:
-    """Like :func:`as_date`, choosing a string-safe cast when the column holds text."""
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, StringType):
-        return F.col(name).try_cast(DateType())
-    return F.to_date(F.col(name))
-
-
 def on_or_before(c: Column, as_of: dt.date | str) -> Column:
     """True when the calendar date of ``c`` is on or before ``as_of``; never NULL."""
     return F.coalesce(as_date(c) <= F.lit(_date(as_of)), F.lit(False))
 
 
-def month_start(c: Column) -> Column:
-    return F.trunc(as_date(c), "month")
-
-
 def _date(value: dt.date | str) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()

@@ -37,7 +37,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.filter(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component, size)`` for every node on an edge; ``component`` is the smallest
     node of its component in the column's natural (binary string) order.
 
@@ -49,16 +49,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     )
     e = e.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
     e = cut_lineage(e)
-    for _ in range(max_rounds):
+    changed = True
+    while changed:  # every round but the last shortens a path, so this ends
         nxt = cut_lineage(_small_star(_large_star(e)))
         a = nxt.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         b = e.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         changed = not a.exceptAll(b).isEmpty() or not b.exceptAll(a).isEmpty()
         e = nxt
-        if not changed:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     both = _undirected(e)
     labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("component"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))

@@ -162,9 +162,10 @@ def fhir_observation(results: DataFrame) -> DataFrame:
 
 def iso_datetime(ts: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss``, with six fraction digits only when they are non-zero."""
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(ts, "SSSSSS")
-    return F.when(frac == "000000", base).otherwise(F.concat(base, F.lit("."), frac))
+    # The text form has no zone to convert to, and leaves out zeros at the end.
+    text = ts.cast("string")
+    base = F.translate(F.substring(text, 1, 19), " ", "T")
+    return F.when(F.length(text) <= 19, base).otherwise(F.concat(base, F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0")))
 
 
 def fhir_json(obs: DataFrame) -> DataFrame:

@@ -165,7 +165,7 @@ def retest_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_result_restatement(spark: SparkSession, data_dir: str, cutoff: dt.datetime = RESTATEMENT_CUTOFF) -> DataFrame:
     """Report dates whose daily summary must be recomputed because results arrived late."""
-    late = arrived(spark, data_dir, "lab_results").filter(F.col("arrival") >= F.lit(cutoff))
+    late = arrived(spark, data_dir, "lab_results").filter(F.col("arrival") >= F.lit(str(cutoff)).cast("timestamp_ntz"))
     dates = (
         read_entity(spark, data_dir, "test_master")
         .filter(F.col("test_id").isNotNull() & F.col("order_date").isNotNull())
@@ -252,7 +252,11 @@ def merge_fact_drops(
         touched, F.col("_d") == F.col("order_dt"), "left_semi"
     ).drop("_d")
     rebuilt = fact_over(touched_tests, labs, emps, as_of)
-    overwrite_partitions(rebuilt, fact_path, ["order_dt"])
+    # Only dates with rows are replaced, so a date that lost its last test gets an empty row.
+    left = touched_tests.select(as_date(F.col("order_date")).alias("order_dt")).distinct()
+    emptied = touched.join(left, "order_dt", "left_anti")
+    empty = emptied.select(*[F.col(f.name) if f.name == "order_dt" else F.lit(None).cast(f.dataType).alias(f.name) for f in rebuilt.schema])
+    overwrite_partitions(rebuilt.unionByName(empty), fact_path, ["order_dt"])
 
 
 def fact_incremental_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime = RESTATEMENT_CUTOFF) -> DataFrame:
@@ -263,7 +267,7 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str, cutoff: dt.dateti
     the current tables.
     """
     path = f"{lake_root(spark)}/current/fact_test_order"
-    early = F.col("arrival") < F.lit(cutoff)
+    early = F.col("arrival") < F.lit(str(cutoff)).cast("timestamp_ntz")
     first = fact_over(
         current_as_of(spark, data_dir, "test_master", early),
         current_as_of(spark, data_dir, "lab_results", early),
@@ -285,7 +289,7 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str, cutoff: dt.dateti
         changed.filter(F.col("test_id").isNotNull()),
         arrived(spark, data_dir, "lab_results").filter(late).select("result_id"),
     )
-    return spark.read.parquet(path).select(*INCREMENTAL_FACT_COLUMNS)
+    return spark.read.parquet(path).where("test_id IS NOT NULL").select(*INCREMENTAL_FACT_COLUMNS)
 
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) -----------

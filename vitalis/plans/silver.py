@@ -12,9 +12,10 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
-from vitalis.config import REASON_COLUMN, EntityContract, contract as bundled_contract
+from vitalis.config import EntityContract, contract as bundled_contract
 from vitalis.operators.dedup import dedup_business_key
 from vitalis.operators.gates import split_tagged, temporal_gate
 from vitalis.operators.privacy import mask_phi
@@ -75,13 +76,20 @@ def run_silver(
 
 
 def read_silver(spark: SparkSession, lake: str, contract: EntityContract, columns: list[str] | None = None) -> DataFrame:
-    """Read a written silver table back, columns in their silver order."""
-    df = read_back(spark, f"{lake}/{contract.silver_path}")
+    """Read a written silver table back under its declared types, also when it is empty."""
+    df = read_back(spark, f"{lake}/{contract.silver_path}", silver_schema(contract))
     if columns is None:
         return df
     return df.select(*columns)
 
 
+def silver_schema(contract: EntityContract) -> StructType:
+    """The declared columns, with each PHI column replaced by its mask and hash."""
+    kept = [f for f in contract.schema(lineage=True).fields if f.name not in contract.phi_columns]
+    masked = [StructField(n, StringType()) for c in contract.phi_columns for n in (f"masked_{c}", f"{c}_hash")]
+    return StructType(kept + masked)
+
+
 def silver_columns(contract: EntityContract, df: DataFrame) -> list[str]:
     """Silver column order: the input columns with PHI columns replaced by mask and hash."""
     cols = [c for c in df.columns if c not in contract.phi_columns]
@@ -130,8 +138,3 @@ def silver_survey_master(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_incident_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident reports through the same generic silver step."""
     return silver_job(spark, data_dir, "incident_master")
-
-
-def with_reason_last(df: DataFrame) -> DataFrame:
-    cols = [c for c in df.columns if c != REASON_COLUMN]
-    return df.select(*cols, F.col(REASON_COLUMN))

@@ -18,15 +18,13 @@ LAKE_ROOT_KEY = "vitalis.lake.root"
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set to a private one only when unset."""
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="vitalis-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if not context.getCheckpointDir():
+        if not root and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="vitalis-checkpoints-"))
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def lake_root(spark: SparkSession) -> str:

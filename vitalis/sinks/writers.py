@@ -60,12 +60,13 @@ def write_quarantine(
     """Append rejects with ``quarantine_ts`` = ``run_ts``; write nothing when there are none.
 
     Returns the path written, or ``""`` when the reject set was empty. Each run appends
-    its own files; earlier rows are never rewritten.
+    its own files; earlier rows are never rewritten. Only the rejects are shuffled, so
+    their filter runs in parallel.
     """
     if rejects.isEmpty():
         return ""
     out = rejects.withColumn("quarantine_ts", F.lit(run_ts).cast("timestamp"))
-    out.coalesce(files_per_run).write.mode("append").option("compression", "snappy").parquet(path)
+    out.repartition(files_per_run).write.mode("append").option("compression", "snappy").parquet(path)
     return path
 
 
@@ -126,8 +127,7 @@ def bronze_ingest(
         "ingestion_date": F.lit(run_ts.date()),
     })
     (
-        out.hint("rebalance", "ingestion_date", "batch_id")
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy("ingestion_date", "batch_id")

@@ -27,10 +27,13 @@ from vitalis.sources.landing import landing_verdicts
 
 AS_OF = dt.date(2024, 12, 31)
 
+#: A drop may arrive long after the newest one; by default files a week older are ignored.
+ANY_AGE = "36500d"
+
 
 def read_drops(spark: SparkSession, drops_dir: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of drop rows with their ``arrival`` (the file's modification time)."""
-    reader = spark.readStream.schema(schema).format("parquet")
+    reader = spark.readStream.schema(schema).format("parquet").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.load(drops_dir)
@@ -216,7 +219,7 @@ def result_volume(spark: SparkSession, drops_dir: str, schema: StructType, out_d
 
 def landing_gate_stream(spark: SparkSession, events_dir: str, schema: StructType, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Judge landing events as they arrive; the Parquet sink commits each verdict once."""
-    reader = spark.readStream.schema(schema).format("parquet")
+    reader = spark.readStream.schema(schema).format("parquet").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     events = reader.load(events_dir)
