@@ -81,6 +81,28 @@ def test_near_duplicates_share_a_class(docs, empty):
     assert jaccard_join.keep_one_of_each(empty).count() == 0
 
 
+def test_large_groups_of_near_copies_keep_all_links(spark):
+    """Texts that drift apart edit by edit, and edited copies whose original is missing."""
+    rng, texts = random.Random(3), [words(200, 150)]
+    for i in range(60):
+        texts.append([*texts[-1]])
+        texts[-1][rng.randrange(150)] = f"drift{i}"
+    base = words(201, 150)
+    for i in range(60):
+        edited = rng.sample(range(150), 2 + i % 3)
+        texts.append([f"edit{i}.{k}" if k in edited else w for k, w in enumerate(base)])
+    grams = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    classes = list(range(len(texts)))
+    for i, x in enumerate(grams):
+        for j, y in enumerate(grams[:i]):
+            if len(x & y) >= 0.8 * len(x | y) and classes[i] != classes[j]:
+                old, new = classes[i], classes[j]
+                classes = [new if c == old else c for c in classes]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in jaccard_join.near_duplicate_classes(docs).collect()}
+    assert len({(got[i], c) for i, c in enumerate(classes)}) == len(set(classes)) == len(set(got.values()))
+
+
 def test_quality_rules_reject_odd_forms_only(spark, docs, empty):
     usual = [(i, " ".join(words(i, 80 + i)), "en", "web", "", 0) for i in range(60)]
     odd = [(100, " | ".join(words(100, 90)), "en", "web", "", 0), (101, "a b c " * 40, "en", "web", "", 0)]

@@ -6,8 +6,10 @@ values are then compared a few at a time, and a pair is dropped as soon as the p
 probability that its similarity reaches the threshold, given the matches so far, falls
 below a tolerance. What remains is verified on the n-grams themselves.
 
-Copies of a text are handled once. In a band shared by many texts, each is compared with a
-few common representatives instead of with all others.
+Copies of a text are handled once. In a band shared by many texts, each is first compared
+with the few that have most in common with the others, which joins most of them into classes.
+Texts of such a band that are still in different classes are then compared block by block, so
+no class is missed and pairs inside a class are not listed.
 """
 
 from __future__ import annotations
@@ -28,12 +30,15 @@ from vitalis.session import fresh_path
 BANDS, ROWS = 24, 4
 HASHES = BANDS * ROWS
 
-#: Values compared between two looks at the posterior, and when a pair is given up.
-LOOK, TOLERANCE = 8, 1e-5
+#: How often the posterior is looked at, and when a pair is given up.
+LOOKS, TOLERANCE = 12, 1e-5
 
 #: Up to this many texts in a band are all compared with each other; in larger ones each is
-#: compared with ``HUBS`` of them. A text that is like another shares several bands with it.
-SMALL_BAND, HUBS = 16, 3
+#: compared with ``HUBS`` central ones, then with texts of other classes, ``BLOCK`` at a time.
+SMALL_BAND, HUBS, BLOCK = 16, 3, 256
+
+#: Values that tell apart the texts of large bands, which are all somewhat alike.
+FINE_HASHES = 6 * HASHES
 
 
 def shingles(raw: np.ndarray, size: int) -> np.ndarray:
@@ -42,10 +47,10 @@ def shingles(raw: np.ndarray, size: int) -> np.ndarray:
     return np.unique(window_hashes(words, min(size, len(words)))) if len(words) else words
 
 
-def min_hashes(grams: np.ndarray) -> np.ndarray:
-    """The smallest value of each of ``HASHES`` hash functions, in 32 bits."""
-    seeds = mixed(np.arange(1, HASHES + 1, dtype=U)) | U(1)
-    low = np.full(HASHES, np.iinfo(U).max, U)
+def min_hashes(grams: np.ndarray, count: int = HASHES) -> np.ndarray:
+    """The smallest value of each of ``count`` hash functions, in 32 bits."""
+    seeds = mixed(np.arange(1, count + 1, dtype=U)) | U(1)
+    low = np.full(count, np.iinfo(U).max, U)
     for at in range(0, len(grams), 2048):  # keeps the table of products in the cache
         x = grams[at : at + 2048, None] * seeds
         np.minimum(low, (x ^ (x >> U(29))).min(axis=0), out=low)
@@ -53,15 +58,15 @@ def min_hashes(grams: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=8)
-def least_matches(threshold: float) -> np.ndarray:
-    """By values compared: the fewest matches that keep a pair.
+def least_matches(threshold: float, count: int) -> np.ndarray:
+    """By values compared, up to ``count``: the fewest matches that keep a pair.
 
     With all similarities equally likely at first, the posterior after ``m`` matches in
     ``n`` values is a Beta(m + 1, n - m + 1) distribution, integrated here on a grid.
     """
-    s = (np.arange(20_000) + 0.5) / 20_000
-    least = np.zeros(HASHES + 1, np.int64)
-    for n in range(LOOK, HASHES + 1, LOOK):
+    s = (np.arange(5_000) + 0.5) / 5_000
+    least = np.zeros(count + 1, np.int64)
+    for n in range(count // LOOKS, count + 1, count // LOOKS):
         m = np.arange(n + 1)[:, None]
         density = m * np.log(s) + (n - m) * np.log1p(-s)
         density = np.exp(density - density.max(axis=1, keepdims=True))
@@ -70,12 +75,13 @@ def least_matches(threshold: float) -> np.ndarray:
     return least
 
 
-def likely(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
-    """Which rows of MinHash values may still reach the threshold, compared step by step."""
-    least = least_matches(threshold)
-    open_, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
-    for n in range(LOOK, HASHES + 1, LOOK):
-        matches = matches + (a[open_, n - LOOK : n] == b[open_, n - LOOK : n]).sum(axis=1)
+def likely(x: np.ndarray, y: np.ndarray, i: np.ndarray, j: np.ndarray, threshold: float) -> np.ndarray:
+    """Which pairs of rows ``x[i]``, ``y[j]`` of MinHash values may still reach the threshold."""
+    count = x.shape[1]
+    step, least = count // LOOKS, least_matches(threshold, count)
+    open_, matches = np.arange(len(i)), np.zeros(len(i), np.int64)
+    for n in range(step, count + 1, step):
+        matches = matches + (x[i[open_], n - step : n] == y[j[open_], n - step : n]).sum(axis=1)
         keep = matches >= least[n]
         open_, matches = open_[keep], matches[keep]
     return open_
@@ -114,26 +120,86 @@ def _sketches(keyed: DataFrame, size: int) -> DataFrame:
     return _written(one.withColumn("text_no", F.monotonically_increasing_id()), "sketches")
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of text numbers that share a band, without repeats."""
+def _values(column: pa.Array, count: int = HASHES) -> np.ndarray:
+    """MinHash values, one row per entry of a binary column."""
+    return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, count)
+
+
+def _whole(keyed: DataFrame, texts: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``text_no, text`` of the numbered texts, each once or, for repeated rows, as often."""
+    whole = keyed.join(texts.join(numbers, "text_no", "left_semi").select("text_no", "text_key", "first_id"), "text_key")
+    return whole.where(F.coalesce(F.col("id").eqNullSafe(F.col("first_id")), F.lit(False))).select("text_no", "text")
+
+
+def _candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a < b`` of text numbers that share a band, and the members of large bands."""
     entries = texts.select("text_no", F.explode("bands").alias("band"))
-    # The same texts lead in every band, so a text meets few different ones.
-    order = F.struct(F.xxhash64("text_no").alias("h"), F.col("text_no"))
-    part = F.pmod(F.xxhash64("text_no", F.lit("part")), F.lit(HUBS))
-    hubs = [F.min(F.when(part == k, order))["text_no"] for k in range(HUBS)]
-    shared = entries.groupBy("band").agg(F.count("*").alias("texts"), F.array_compact(F.array(*hubs)).alias("hubs")).where("texts > 1")
-    members = entries.join(_written(shared, "shared-bands"), "band")
+    shared = _written(entries.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1"), "shared-bands")
+    members = entries.join(shared, "band")
     small = members.where(F.col("texts") <= SMALL_BAND).groupBy("band").agg(F.collect_list("text_no").alias("all"))
     pairs = small.select(F.explode("all").alias("a"), "all").select("a", F.explode(F.filter("all", lambda x: x > F.col("a"))).alias("b"))
-    large = members.where(F.col("texts") > SMALL_BAND).select("text_no", F.explode("hubs").alias("hub")).where("text_no <> hub")
-    return pairs.union(large.select(F.least("text_no", "hub"), F.greatest("text_no", "hub"))).distinct()
+
+    large = members.where(F.col("texts") > SMALL_BAND)
+    # The original of many near copies shares more bands with them than they do with each other.
+    central = large.groupBy("text_no").agg(F.sum("texts").alias("weight"))
+    large = _written(large.join(central, "text_no"), "large-bands")
+    order = F.struct((-F.col("weight")).alias("w"), F.xxhash64("text_no").alias("h"), F.col("text_no"))
+    part = F.pmod(F.xxhash64("text_no", F.lit("part")), F.lit(HUBS))
+    hubs = large.groupBy("band").agg(F.array_compact(F.array(*[F.min(F.when(part == k, order))["text_no"] for k in range(HUBS)])).alias("hubs"))
+    to_hubs = large.join(hubs, "band").select("text_no", F.explode("hubs").alias("hub")).where("text_no <> hub")
+    return pairs.union(to_hubs.select(F.least("text_no", "hub"), F.greatest("text_no", "hub"))).distinct(), large
+
+
+def _between_classes(keyed: DataFrame, texts: DataFrame, large: DataFrame, links: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Likely pairs ``a < b`` of texts that share a large band but no class of ``links``.
+
+    One side of each pair lies outside the band's largest class, so a band that is one class
+    costs nothing. Texts are compared in blocks, on ``FINE_HASHES`` values: only pairs that
+    may be alike become rows.
+    """
+    groups = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    groups = groups.select(F.col("node").alias("text_no"), "component")
+    placed = large.select("text_no", "band", "texts").join(groups, "text_no", "left")
+    placed = _written(placed.withColumn("component", F.coalesce("component", "text_no")), "placed-texts")
+    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("band").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("classes"))
+    open_ = _written(placed.join(main.where("classes > 1"), "band"), "open-bands")
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            values = [min_hashes(shingles(raw, size), FINE_HASHES).astype("<u4").tobytes() for raw in text_bytes(b["text"])]
+            yield pa.RecordBatch.from_arrays([b["text_no"], pa.array(values, pa.binary())], ["text_no", "hashes"])
+
+    fine = _whole(keyed, texts, open_.select("text_no")).mapInArrow(sketch, "text_no bigint, hashes binary").dropDuplicates(["text_no"])
+    open_ = open_.join(fine, "text_no")
+    block = F.pmod(F.xxhash64("text_no"), F.ceil(F.col("texts") / BLOCK))
+    outside = (F.col("component") != F.col("main")).alias("outside")
+    blocks = open_.groupBy("band", outside, block.alias("block")).agg(
+        F.collect_list(F.struct("text_no", "component", "hashes")).alias("held")
+    )
+    blocks = _written(blocks, "blocks")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for left, right in zip(batch["x"], batch["y"]):
+                x, y = left.values, right.values
+                (a, b), (p, q) = ([side.field(f).to_numpy() for side in (x, y)] for f in ("text_no", "component"))
+                i, j = np.nonzero(p[:, None] != q[None, :])
+                kept = likely(*(_values(side.field("hashes"), FINE_HASHES) for side in (x, y)), i, j, threshold)
+                a, b = a[i[kept]], b[j[kept]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    x = blocks.where("outside").select("band", F.col("block").alias("at"), F.col("held").alias("x"))
+    met = x.join(blocks.withColumnRenamed("held", "y"), "band").where("NOT outside OR at <= block")
+    return met.select("x", "y").mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
     """Distinct texts of ``docs`` and the verified links between them.
 
     Returns ``text_no, text_key, first_id, copies`` and ``a, b, similarity`` (text numbers,
-    ``a < b``). Texts without words are in neither.
+    ``a < b``). Texts without words are in neither. In large groups the links join all texts
+    of a class, but do not list every pair in it.
     """
     keyed = keyed_texts(docs, id_col, text_col)
     texts = _sketches(keyed, size)
@@ -141,16 +207,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             if len(b):
-                x, y = (np.frombuffer(b"".join(b[c].to_pylist()), "<u4").reshape(-1, HASHES) for c in ("x", "y"))
-                yield b.select(["a", "b"]).take(pa.array(likely(x, y, threshold)))
-
-    values = texts.select("text_no", "hashes")
-    pairs = _candidates(texts).join(values.toDF("a", "x"), "a").join(values.toDF("b", "y"), "b")
-    pairs = _written(pairs.select("a", "b", "x", "y").mapInArrow(prune, "a bigint, b bigint"), "likely-pairs")
-
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("text_no")).distinct().join(texts, "text_no")
-    whole = keyed.join(involved.select("text_no", "text_key", "first_id"), "text_key")
-    whole = whole.where(F.coalesce(F.col("id").eqNullSafe(F.col("first_id")), F.lit(False))).select("text_no", "text")
+                rows = np.arange(len(b))
+                yield b.select(["a", "b"]).take(pa.array(likely(_values(b["x"]), _values(b["y"]), rows, rows, threshold)))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, left = None, np.zeros(0, U)
@@ -166,9 +224,19 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             keep = pa.array(np.flatnonzero(similarity >= threshold))
             yield pa.RecordBatch.from_arrays([b["a"], b["b"], pa.array(similarity, pa.float64())], ["a", "b", "similarity"]).take(keep)
 
-    links = pairs.join(whole.toDF("b", "y"), "b").join(whole.toDF("a", "x"), "a").select("a", "b", "x", "y")
-    links = links.mapInArrow(verify, "a bigint, b bigint, similarity double").distinct()
-    return texts.select("text_no", "text_key", "first_id", "copies"), _written(links, "similar-texts")
+    def verified(pairs: DataFrame) -> DataFrame:
+        whole = _whole(keyed, texts, pairs.select(F.explode(F.array("a", "b")).alias("text_no")).distinct())
+        both = pairs.join(whole.toDF("b", "y"), "b").join(whole.toDF("a", "x"), "a").select("a", "b", "x", "y")
+        return _written(both.mapInArrow(verify, "a bigint, b bigint, similarity double").distinct(), "similar-texts")
+
+    values = texts.select("text_no", "hashes")
+    pairs, large = _candidates(texts)
+    pairs = pairs.join(values.toDF("a", "x"), "a").join(values.toDF("b", "y"), "b").select("a", "b", "x", "y")
+    links = verified(_written(pairs.mapInArrow(prune, "a bigint, b bigint"), "likely-pairs"))
+    if not large.isEmpty():
+        rest = _written(_between_classes(keyed, texts, large, links, size, threshold), "likely-pairs")
+        links = links.union(verified(rest))
+    return texts.select("text_no", "text_key", "first_id", "copies"), links
 
 
 def _classes(docs: DataFrame, id_col: str, text_col: str, size: int, threshold: float) -> DataFrame:
@@ -196,8 +264,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """The near-duplicate class of each row of ``docs``.
 
     Returns ``id_col``, ``class_id`` (an id from the class), ``n_links`` (other texts found
-    that are at least ``threshold`` alike; in very large groups those among its
-    representatives) and ``copies`` (rows with the same text).
+    that are at least ``threshold`` alike; in very large groups those that it was compared
+    with until all were joined) and ``copies`` (rows with the same text).
 
     Words are runs other than white space. Null and empty texts are like nothing: each row
     is its own class without links. Repeated rows are copies. Other columns are ignored.
