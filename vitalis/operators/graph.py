@@ -37,6 +37,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.filter(F.col("src") != F.col("dst")).distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether each node of ``edges`` (from larger to smaller) points to one node that points nowhere."""
+    ends = edges.select(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(
+        edges.select(F.col("dst").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("into"))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return nodes.filter((F.col("out") > 1) | ((F.col("out") == 1) & (F.col("into") == 1))).isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component, size)`` for every node on an edge; ``component`` is the smallest
     node of its component in the column's natural (binary string) order.
@@ -47,15 +56,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     e = edges.select("src", "dst").filter(
         F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))
     )
-    e = e.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
-    e = cut_lineage(e)
-    changed = True
-    while changed:  # every round but the last shortens a path, so this ends
-        nxt = cut_lineage(_small_star(_large_star(e)))
-        a = nxt.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        b = e.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        changed = not a.exceptAll(b).isEmpty() or not b.exceptAll(a).isEmpty()
-        e = nxt
+    e = cut_lineage(e.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    while not _all_stars(e):  # every round shortens a path, so this ends
+        e = cut_lineage(_small_star(_large_star(e)))
     both = _undirected(e)
     labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("component"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
