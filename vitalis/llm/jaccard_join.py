@@ -34,8 +34,9 @@ HASHES = BANDS * ROWS
 LOOKS, TOLERANCE = 12, 1e-5
 
 #: Up to this many texts in a band are all compared with each other; in larger ones each is
-#: compared with ``HUBS`` central ones, then with texts of other classes, ``BLOCK`` at a time.
-SMALL_BAND, HUBS, BLOCK = 16, 3, 256
+#: compared with ``HUBS`` central ones, then with texts of other classes, in blocks of about
+#: ``BLOCK_BYTES`` of hashes.
+SMALL_BAND, HUBS, BLOCK_BYTES = 16, 3, 1 << 20
 
 #: Values that tell apart the texts of large bands, which are all somewhat alike.
 FINE_HASHES = 6 * HASHES
@@ -47,6 +48,12 @@ def shingles(raw: np.ndarray, size: int) -> np.ndarray:
     return np.unique(window_hashes(words, min(size, len(words)))) if len(words) else words
 
 
+def jaccard(x: np.ndarray, y: np.ndarray) -> float:
+    """The similarity of two sets of distinct hashes, not both empty."""
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return both / (len(x) + len(y) - both)
+
+
 def min_hashes(grams: np.ndarray, count: int = HASHES) -> np.ndarray:
     """The smallest value of each of ``count`` hash functions, in 32 bits."""
     seeds = mixed(np.arange(1, count + 1, dtype=U)) | U(1)
@@ -151,15 +158,15 @@ def _candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _between_classes(keyed: DataFrame, texts: DataFrame, large: DataFrame, links: DataFrame, size: int, threshold: float) -> DataFrame:
-    """Likely pairs ``a < b`` of texts that share a large band but no class of ``links``.
+    """Verified links ``a < b, similarity`` of texts that share a large band but no class of ``links``.
 
     One side of each pair lies outside the band's largest class, so a band that is one class
-    costs nothing. Texts are compared in blocks, on ``FINE_HASHES`` values: only pairs that
-    may be alike become rows.
+    costs nothing. Texts are compared in blocks that hold their n-grams too: pairs are pruned
+    on ``FINE_HASHES`` values and verified on the spot, so only links become rows.
     """
     groups = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     groups = groups.select(F.col("node").alias("text_no"), "component")
-    placed = large.select("text_no", "band", "texts").join(groups, "text_no", "left")
+    placed = large.select("text_no", "band").join(groups, "text_no", "left")
     placed = _written(placed.withColumn("component", F.coalesce("component", "text_no")), "placed-texts")
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
     main = sizes.groupBy("band").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("classes"))
@@ -167,15 +174,19 @@ def _between_classes(keyed: DataFrame, texts: DataFrame, large: DataFrame, links
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            values = [min_hashes(shingles(raw, size), FINE_HASHES).astype("<u4").tobytes() for raw in text_bytes(b["text"])]
-            yield pa.RecordBatch.from_arrays([b["text_no"], pa.array(values, pa.binary())], ["text_no", "hashes"])
-
-    fine = _whole(keyed, texts, open_.select("text_no")).mapInArrow(sketch, "text_no bigint, hashes binary").dropDuplicates(["text_no"])
-    open_ = open_.join(fine, "text_no")
-    block = F.pmod(F.xxhash64("text_no"), F.ceil(F.col("texts") / BLOCK))
+            grams = [shingles(raw, size) for raw in text_bytes(b["text"])]
+            values = [min_hashes(g, FINE_HASHES).astype("<u4").tobytes() for g in grams]
+            grams = pa.array([g.tobytes() for g in grams], pa.binary())
+            yield pa.RecordBatch.from_arrays([b["text_no"], pa.array(values, pa.binary()), grams], ["text_no", "hashes", "grams"])
+
+    fine = _whole(keyed, texts, open_.select("text_no")).mapInArrow(sketch, "text_no bigint, hashes binary, grams binary")
+    fine = _written(fine.dropDuplicates(["text_no"]), "fine-values")
+    weights = open_.join(fine.select("text_no", (F.length("hashes") + F.length("grams")).alias("bytes")), "text_no")
+    open_ = open_.join(weights.groupBy("band").agg(F.sum("bytes").alias("bytes")), "band").join(fine, "text_no")
+    block = F.pmod(F.xxhash64("text_no"), F.ceil(F.col("bytes") / BLOCK_BYTES))
     outside = (F.col("component") != F.col("main")).alias("outside")
     blocks = open_.groupBy("band", outside, block.alias("block")).agg(
-        F.collect_list(F.struct("text_no", "component", "hashes")).alias("held")
+        F.collect_list(F.struct("text_no", "component", "hashes", "grams")).alias("held")
     )
     blocks = _written(blocks, "blocks")
 
@@ -186,12 +197,16 @@ def _between_classes(keyed: DataFrame, texts: DataFrame, large: DataFrame, links
                 (a, b), (p, q) = ([side.field(f).to_numpy() for side in (x, y)] for f in ("text_no", "component"))
                 i, j = np.nonzero(p[:, None] != q[None, :])
                 kept = likely(*(_values(side.field("hashes"), FINE_HASHES) for side in (x, y)), i, j, threshold)
-                a, b = a[i[kept]], b[j[kept]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+                i, j = i[kept], j[kept]
+                g, h = ([np.frombuffer(v, U) for v in side.field("grams").to_pylist()] for side in (x, y))
+                found = np.array([jaccard(g[m], h[n]) for m, n in zip(i, j)], float)
+                i, j, found = (v[found >= threshold] for v in (i, j, found))
+                ends = pa.array(np.minimum(a[i], b[j])), pa.array(np.maximum(a[i], b[j]))
+                yield pa.RecordBatch.from_arrays([*ends, pa.array(found)], ["a", "b", "similarity"])
 
     x = blocks.where("outside").select("band", F.col("block").alias("at"), F.col("held").alias("x"))
     met = x.join(blocks.withColumnRenamed("held", "y"), "band").where("NOT outside OR at <= block")
-    return met.select("x", "y").mapInArrow(compare, "a bigint, b bigint").distinct()
+    return met.select("x", "y").mapInArrow(compare, "a bigint, b bigint, similarity double").distinct()
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
@@ -217,25 +232,20 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             for a, x, y in zip(b["a"].to_pylist(), text_bytes(b["x"]), text_bytes(b["y"])):
                 if a != last:
                     last, left = a, shingles(x, size)
-                right = shingles(y, size)
-                both = len(np.intersect1d(left, right, assume_unique=True))
-                found.append(both / (len(left) + len(right) - both))
+                found.append(jaccard(left, shingles(y, size)))
             similarity = np.array(found)
             keep = pa.array(np.flatnonzero(similarity >= threshold))
             yield pa.RecordBatch.from_arrays([b["a"], b["b"], pa.array(similarity, pa.float64())], ["a", "b", "similarity"]).take(keep)
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        whole = _whole(keyed, texts, pairs.select(F.explode(F.array("a", "b")).alias("text_no")).distinct())
-        both = pairs.join(whole.toDF("b", "y"), "b").join(whole.toDF("a", "x"), "a").select("a", "b", "x", "y")
-        return _written(both.mapInArrow(verify, "a bigint, b bigint, similarity double").distinct(), "similar-texts")
-
     values = texts.select("text_no", "hashes")
     pairs, large = _candidates(texts)
     pairs = pairs.join(values.toDF("a", "x"), "a").join(values.toDF("b", "y"), "b").select("a", "b", "x", "y")
-    links = verified(_written(pairs.mapInArrow(prune, "a bigint, b bigint"), "likely-pairs"))
+    pairs = _written(pairs.mapInArrow(prune, "a bigint, b bigint"), "likely-pairs")
+    whole = _whole(keyed, texts, pairs.select(F.explode(F.array("a", "b")).alias("text_no")).distinct())
+    both = pairs.join(whole.toDF("b", "y"), "b").join(whole.toDF("a", "x"), "a").select("a", "b", "x", "y")
+    links = _written(both.mapInArrow(verify, "a bigint, b bigint, similarity double").distinct(), "similar-texts")
     if not large.isEmpty():
-        rest = _written(_between_classes(keyed, texts, large, links, size, threshold), "likely-pairs")
-        links = links.union(verified(rest))
+        links = links.union(_written(_between_classes(keyed, texts, large, links, size, threshold), "similar-texts"))
     return texts.select("text_no", "text_key", "first_id", "copies"), links
 
 
