@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from vitalis.config import load_catalog
-from vitalis.plans import current, gold, ingest, medallion, quality, silver
+from vitalis.plans import analytics, current, gold, ingest, medallion, quality, silver
 from vitalis.sources.tables import read_entity
 
 
@@ -119,3 +119,12 @@ def test_incremental_fact_merge_equals_rebuild(spark, odd):
     merged = current.fact_incremental_merge(spark, odd)
     rebuilt = current.fact_from_current(spark, odd)
     assert merged.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(merged).count() == 0
+
+
+def test_repeated_survey_question_keeps_its_last_answer(spark, monkeypatch):
+    """Survey answers made up for the test."""
+    raw = ['{"form":"a","q1":"no","q2":3,"q1":"yes"}', "form=a;q1=no;q1=yes", '{"q1":"no",', '{"q1":null}', None]
+    surveys = spark.createDataFrame([(str(i), r) for i, r in enumerate(raw)], "survey_id string, answers_raw string")
+    monkeypatch.setattr(analytics, "current_table", lambda *_: surveys)
+    got = {(r.survey_id, r.question, r.answer) for r in analytics.survey_answers_long(spark, "").collect()}
+    assert got == {("0", "q1", "yes"), ("0", "q2", "3"), ("1", "q1", "yes"), ("3", "q1", None)}

@@ -36,7 +36,7 @@ def reference_range_discrepancy(spark: SparkSession, data_dir: str) -> DataFrame
     codes = read_table(spark, data_dir, "lab_codes").filter(F.col("result_kind") == "numeric").select(
         "loinc_code", "ref_low", "ref_high"
     )
-    joined = cur.join(F.broadcast(codes), "loinc_code", "inner")
+    joined = cur.join(codes, "loinc_code", "inner")
     value = plain_decimal(F.col("result_value"))
     reported = norm_lower("result_status")
     reported = F.when(reported == "critical", "abnormal").otherwise(reported)
@@ -116,28 +116,19 @@ def survey_completion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_answers_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per question of each current survey's answers (JSON or legacy key=value).
 
-    JSON objects are parsed into variants and exploded member by member; the legacy
+    JSON objects are exploded member by member, repeated members included; the legacy
     form is split on ';' and '='. Anything else (such as truncated JSON) gives no rows.
     A question repeated within one survey keeps its last answer.
     """
     s = current_table(spark, data_dir, "survey_master").filter(F.col("answers_raw").isNotNull())
     raw = F.col("answers_raw")
-    parsed = F.try_parse_json(raw)
-    is_obj = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    members = F.from_json(raw, "map<string,string>")
+    is_obj = members.isNotNull() & raw.rlike(r"\}\s*$")
     legacy = ~is_obj & ~raw.contains("{") & raw.contains("=")
 
-    members = F.try_variant_get(parsed, "$", "map<string,variant>")
-    kv = s.filter(is_obj).select("survey_id", F.explode(members).alias("key", "value")).withColumn(
-        "pos", F.lit(0)
-    )
-    kind = F.schema_of_variant(F.col("value"))
-    answer = (
-        F.when(F.is_variant_null(F.col("value")), F.lit(None).cast("string"))
-        .when(kind == "STRING", F.col("value").cast("string"))
-        .otherwise(F.to_json(F.col("value")))
-    )
-    json_rows = kv.filter(F.col("key") != "form").select(
-        "survey_id", F.col("key").alias("question"), answer.alias("answer"), F.lit("json").alias("fmt"), "pos"
+    kv = s.filter(is_obj).select("survey_id", F.posexplode(F.map_entries(members)).alias("pos", "_m"))
+    json_rows = kv.filter(F.col("_m.key") != "form").select(
+        "survey_id", F.col("_m.key").alias("question"), F.col("_m.value").alias("answer"), F.lit("json").alias("fmt"), "pos"
     )
     pieces = s.filter(legacy).select("survey_id", F.posexplode(F.split(raw, ";")).alias("pos", "_p"))
     pieces = pieces.filter(F.col("_p").contains("="))

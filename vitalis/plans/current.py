@@ -21,7 +21,7 @@ from vitalis.operators.dedup import greatest_row_order, latest_per_key
 from vitalis.operators.marts import with_fact_flags
 from vitalis.plans.silver import AS_OF
 from vitalis.session import cut_lineage, lake_root
-from vitalis.sinks.writers import overwrite_partitions, write_partitioned
+from vitalis.sinks.writers import overwrite_partitions, read_back, write_partitioned
 from vitalis.sources.landing import with_arrival
 from vitalis.sources.tables import read_entity, read_table
 
@@ -52,8 +52,8 @@ def current_table(spark: SparkSession, data_dir: str, entity: str, keep_arrival:
 def _upsert_job(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     c = load_catalog()[entity]
     cur = current_table(spark, data_dir, entity).select(*c.table_columns())
-    write_partitioned(cur, f"{lake_root(spark)}/current/{entity}")
-    return cur
+    path = write_partitioned(cur, f"{lake_root(spark)}/current/{entity}")
+    return read_back(spark, path, cur.schema)
 
 
 def test_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

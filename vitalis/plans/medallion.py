@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vitalis.config import load_catalog
 from vitalis.operators.marts import daily_summary, fact_test_order, fhir_observation
 from vitalis.plans.silver import AS_OF, SALT, read_silver, run_silver
 from vitalis.session import lake_root
-from vitalis.sinks.writers import write_partitioned
+from vitalis.sinks.writers import read_back, write_partitioned
 from vitalis.sources.landing import landing_verdicts
 from vitalis.sources.tables import read_entity, read_table
 
@@ -41,8 +40,8 @@ def summary_write_tasks(spark: SparkSession) -> int:
 def build_gold(spark: SparkSession, lake: str, as_of: dt.date | str = AS_OF) -> dict[str, DataFrame | str]:
     """Build and write the three gold marts from the written silver tables.
 
-    The fact is persisted while it is written and summarised, so its joins run once;
-    the summary is cached and returned, equal to what was written.
+    The summary is taken from the written fact, so the fact's joins run once and nothing is
+    held in executor memory; the summary is returned as written.
     """
     cat = load_catalog()
     marts = cat.marts
@@ -51,13 +50,13 @@ def build_gold(spark: SparkSession, lake: str, as_of: dt.date | str = AS_OF) ->
     emps = read_silver(spark, lake, cat["employee_master"])
 
     fact_path = f"{lake}/{marts.fact_path}"
-    fact = fact_test_order(tests, labs, emps, as_of, marts.overdue_days).persist(StorageLevel.MEMORY_AND_DISK)
+    fact = fact_test_order(tests, labs, emps, as_of, marts.overdue_days)
     write_partitioned(fact, fact_path, marts.fact_partition_by)
 
     summary_path = f"{lake}/{marts.summary_path}"
-    summary = daily_summary(fact, as_of).select(*SUMMARY_COLUMNS).cache()
+    summary = daily_summary(read_back(spark, fact_path, fact.schema), as_of).select(*SUMMARY_COLUMNS)
     write_partitioned(summary, summary_path, marts.summary_partition_by, target_partitions=summary_write_tasks(spark))
-    fact.unpersist()
+    summary = read_back(spark, summary_path, summary.schema).select(*SUMMARY_COLUMNS)
 
     fhir_path = f"{lake}/{marts.fhir_path}"
     write_partitioned(fhir_observation(labs), fhir_path)
