@@ -103,6 +103,23 @@ def test_large_groups_of_near_copies_keep_all_links(spark):
     assert len({(got[i], c) for i, c in enumerate(classes)}) == len(set(classes)) == len(set(got.values()))
 
 
+def test_every_link_of_a_large_group_counts(spark):
+    """Edited copies of one text, some far enough apart not to be linked, and pairs of others."""
+    rng, base = random.Random(4), words(210, 150)
+    texts = [[f"new{i}.{k}" if k in edited else w for k, w in enumerate(base)] for i in range(90) for edited in [rng.sample(range(150), 1 + i % 4)]]
+    for i in range(20):
+        other = words(220 + i, 120)
+        texts += [other, [*other[:-1], "end"]]
+    grams = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    want = {i: sum(len(x & y) / len(x | y) >= 0.8 for y in grams) - 1 for i, x in enumerate(grams)}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert min(want.values()) == 0 and max(want.values()) > 40
+    for block_bytes in (jaccard_join.BLOCK_BYTES, 1 << 15):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(jaccard_join, "BLOCK_BYTES", block_bytes)
+            assert {r.doc_id: r.n_links for r in jaccard_join.near_duplicate_classes(docs).collect()} == want
+
+
 def test_quality_rules_reject_odd_forms_only(spark, docs, empty):
     usual = [(i, " ".join(words(i, 80 + i)), "en", "web", "", 0) for i in range(60)]
     odd = [(100, " | ".join(words(100, 90)), "en", "web", "", 0), (101, "a b c " * 40, "en", "web", "", 0)]

@@ -6,10 +6,9 @@ values are then compared a few at a time, and a pair is dropped as soon as the p
 probability that its similarity reaches the threshold, given the matches so far, falls
 below a tolerance. What remains is verified on the n-grams themselves.
 
-Copies of a text are handled once. In a band shared by many texts, each is first compared
-with the few that have most in common with the others, which joins most of them into classes.
-Texts of such a band that are still in different classes are then compared block by block, so
-no class is missed and pairs inside a class are not listed.
+Copies of a text are handled once. The texts of a band that many share are all compared too,
+but block by block, and each block yields one row per text: how many others it is linked to.
+So every link counts, and the rows do not grow with the square of a group.
 """
 
 from __future__ import annotations
@@ -33,13 +32,12 @@ HASHES = BANDS * ROWS
 #: How often the posterior is looked at, and when a pair is given up.
 LOOKS, TOLERANCE = 12, 1e-5
 
-#: Up to this many texts in a band are all compared with each other; in larger ones each is
-#: compared with ``HUBS`` central ones, then with texts of other classes, in blocks of about
-#: ``BLOCK_BYTES`` of hashes.
-SMALL_BAND, HUBS, BLOCK_BYTES = 16, 3, 1 << 20
+#: The texts of larger bands are compared in blocks of about ``BLOCK_BYTES``, in which each
+#: text counts as its n-grams and ``TEXT_BYTES`` more. That bounds a block's texts as well.
+SMALL_BAND, BLOCK_BYTES, TEXT_BYTES = 16, 1 << 20, 1 << 10
 
-#: Values that tell apart the texts of large bands, which are all somewhat alike.
-FINE_HASHES = 6 * HASHES
+#: How many different n-grams are compared at once in a block.
+GRAMS_AT_ONCE = 4096
 
 
 def shingles(raw: np.ndarray, size: int) -> np.ndarray:
@@ -54,26 +52,78 @@ def jaccard(x: np.ndarray, y: np.ndarray) -> float:
     return both / (len(x) + len(y) - both)
 
 
-def min_hashes(grams: np.ndarray, count: int = HASHES) -> np.ndarray:
-    """The smallest value of each of ``count`` hash functions, in 32 bits."""
-    seeds = mixed(np.arange(1, count + 1, dtype=U)) | U(1)
-    low = np.full(count, np.iinfo(U).max, U)
+def all_similarities(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
+    """The Jaccard similarity of each set in ``x`` with each in ``y``; sets hold distinct hashes, none is empty."""
+    flat_x, flat_y = np.concatenate(x), np.concatenate(y)
+    # An n-gram that only one text of the block has is in no intersection.
+    seen, counts = np.unique(flat_x if x is y else np.concatenate([np.unique(flat_x), np.unique(flat_y)]), return_counts=True)
+    common = seen[counts > 1]
+    both = np.zeros((len(x), len(y)))
+
+    def placed(sets: list[np.ndarray], flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.repeat(np.arange(len(sets)), [len(v) for v in sets])
+        at = np.searchsorted(common, flat)
+        real = np.flatnonzero(common[np.minimum(at, len(common) - 1)] == flat)
+        real = real[np.argsort(at[real], kind="stable")]
+        return rows[real], at[real]
+
+    def table(size: int, rows: np.ndarray, at: np.ndarray, start: int) -> np.ndarray:
+        a, z = np.searchsorted(at, [start, start + GRAMS_AT_ONCE])
+        held = np.zeros((size, min(GRAMS_AT_ONCE, len(common) - start)), np.float32)
+        held[rows[a:z], at[a:z] - start] = 1
+        return held
+
+    if len(common):
+        in_x = placed(x, flat_x)
+        in_y = in_x if x is y else placed(y, flat_y)
+        for start in range(0, len(common), GRAMS_AT_ONCE):
+            left = table(len(x), *in_x, start)
+            both += left @ (left if x is y else table(len(y), *in_y, start)).T
+    sizes_x, sizes_y = (np.array([len(v) for v in sets]) for sets in (x, y))
+    return both / (sizes_x[:, None] + sizes_y[None, :] - both)
+
+
+def joined(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and column of a table of links, one row that links lead to; -1 without links."""
+    rows, columns = np.full(links.shape[0], -1), np.full(links.shape[1], -1)
+    for root in np.flatnonzero(links.any(axis=1)).tolist():
+        reached = np.array([root] if rows[root] < 0 else [], np.int64)
+        while len(reached):
+            rows[reached] = root
+            further = np.flatnonzero(links[reached].any(axis=0) & (columns < 0))
+            columns[further] = root
+            reached = np.flatnonzero(links[:, further].any(axis=1) & (rows < 0))
+    return rows, columns
+
+
+def min_hashes(grams: np.ndarray) -> np.ndarray:
+    """The smallest value of each of ``HASHES`` hash functions, in 32 bits."""
+    seeds = mixed(np.arange(1, HASHES + 1, dtype=U)) | U(1)
+    low = np.full(HASHES, np.iinfo(U).max, U)
     for at in range(0, len(grams), 2048):  # keeps the table of products in the cache
         x = grams[at : at + 2048, None] * seeds
         np.minimum(low, (x ^ (x >> U(29))).min(axis=0), out=low)
     return (mixed(low) >> U(32)).astype(np.uint32)
 
 
+def band_keys(low: np.ndarray) -> np.ndarray:
+    """One key per band for each row of MinHash values."""
+    keys = np.tile(mixed(np.arange(BANDS, dtype=U)), (len(low), 1))
+    for k in range(ROWS):
+        keys = mixed(keys + low[:, k::ROWS])
+    return keys.view(np.int64)
+
+
 @lru_cache(maxsize=8)
-def least_matches(threshold: float, count: int) -> np.ndarray:
-    """By values compared, up to ``count``: the fewest matches that keep a pair.
+def least_matches(threshold: float) -> np.ndarray:
+    """By values compared, up to ``HASHES``: the fewest matches that keep a pair.
 
     With all similarities equally likely at first, the posterior after ``m`` matches in
     ``n`` values is a Beta(m + 1, n - m + 1) distribution, integrated here on a grid.
     """
     s = (np.arange(5_000) + 0.5) / 5_000
-    least = np.zeros(count + 1, np.int64)
-    for n in range(count // LOOKS, count + 1, count // LOOKS):
+    least = np.zeros(HASHES + 1, np.int64)
+    for n in range(HASHES // LOOKS, HASHES + 1, HASHES // LOOKS):
         m = np.arange(n + 1)[:, None]
         density = m * np.log(s) + (n - m) * np.log1p(-s)
         density = np.exp(density - density.max(axis=1, keepdims=True))
@@ -82,13 +132,12 @@ def least_matches(threshold: float, count: int) -> np.ndarray:
     return least
 
 
-def likely(x: np.ndarray, y: np.ndarray, i: np.ndarray, j: np.ndarray, threshold: float) -> np.ndarray:
-    """Which pairs of rows ``x[i]``, ``y[j]`` of MinHash values may still reach the threshold."""
-    count = x.shape[1]
-    step, least = count // LOOKS, least_matches(threshold, count)
-    open_, matches = np.arange(len(i)), np.zeros(len(i), np.int64)
-    for n in range(step, count + 1, step):
-        matches = matches + (x[i[open_], n - step : n] == y[j[open_], n - step : n]).sum(axis=1)
+def likely(x: np.ndarray, y: np.ndarray, threshold: float) -> np.ndarray:
+    """Which rows of MinHash values ``x`` and ``y`` may still reach the threshold as pairs."""
+    step, least = HASHES // LOOKS, least_matches(threshold)
+    open_, matches = np.arange(len(x)), np.zeros(len(x), np.int64)
+    for n in range(step, HASHES + 1, step):
+        matches = matches + (x[open_, n - step : n] == y[open_, n - step : n]).sum(axis=1)
         keep = matches >= least[n]
         open_, matches = open_[keep], matches[keep]
     return open_
@@ -104,17 +153,13 @@ def _sketches(keyed: DataFrame, size: int) -> DataFrame:
     """One row per distinct text with words: its MinHash values and band keys."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        band = mixed(np.arange(BANDS, dtype=U))
         for b in batches:
             values, bands = [], []
             for raw in text_bytes(b["text"]):
                 grams = shingles(raw, size)
                 low = min_hashes(grams)
-                key = band.copy()
-                for column in low.reshape(BANDS, ROWS).T:
-                    key = mixed(key + column)
                 values.append(low.astype("<u4").tobytes() if len(grams) else None)
-                bands.append(key.view(np.int64))
+                bands.append(band_keys(low[None])[0])
             yield pa.RecordBatch.from_arrays(
                 [b["id"], b["text_key"], pa.array(values, pa.binary()), lists(bands, pa.int64())], ["id", "text_key", "hashes", "bands"]
             )
@@ -127,9 +172,14 @@ def _sketches(keyed: DataFrame, size: int) -> DataFrame:
     return _written(one.withColumn("text_no", F.monotonically_increasing_id()), "sketches")
 
 
-def _values(column: pa.Array, count: int = HASHES) -> np.ndarray:
+def _values(column: pa.Array) -> np.ndarray:
     """MinHash values, one row per entry of a binary column."""
-    return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, count)
+    return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, HASHES)
+
+
+def _in_bands(numbers: np.ndarray) -> np.ndarray:
+    """Which bands the bits of each number name."""
+    return (numbers[:, None] >> np.arange(BANDS)) & 1 == 1
 
 
 def _whole(keyed: DataFrame, texts: DataFrame, numbers: DataFrame) -> DataFrame:
@@ -139,82 +189,69 @@ def _whole(keyed: DataFrame, texts: DataFrame, numbers: DataFrame) -> DataFrame:
 
 
 def _candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``a < b`` of text numbers that share a band, and the members of large bands."""
-    entries = texts.select("text_no", F.explode("bands").alias("band"))
+    """Pairs ``a < b`` of text numbers that share a small band, and the members of large bands."""
+    entries = texts.select("text_no", F.posexplode("bands").alias("band_no", "band"))
     shared = _written(entries.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1"), "shared-bands")
     members = entries.join(shared, "band")
     small = members.where(F.col("texts") <= SMALL_BAND).groupBy("band").agg(F.collect_list("text_no").alias("all"))
     pairs = small.select(F.explode("all").alias("a"), "all").select("a", F.explode(F.filter("all", lambda x: x > F.col("a"))).alias("b"))
-
-    large = members.where(F.col("texts") > SMALL_BAND)
-    # The original of many near copies shares more bands with them than they do with each other.
-    central = large.groupBy("text_no").agg(F.sum("texts").alias("weight"))
-    large = _written(large.join(central, "text_no"), "large-bands")
-    order = F.struct((-F.col("weight")).alias("w"), F.xxhash64("text_no").alias("h"), F.col("text_no"))
-    part = F.pmod(F.xxhash64("text_no", F.lit("part")), F.lit(HUBS))
-    hubs = large.groupBy("band").agg(F.array_compact(F.array(*[F.min(F.when(part == k, order))["text_no"] for k in range(HUBS)])).alias("hubs"))
-    to_hubs = large.join(hubs, "band").select("text_no", F.explode("hubs").alias("hub")).where("text_no <> hub")
-    return pairs.union(to_hubs.select(F.least("text_no", "hub"), F.greatest("text_no", "hub"))).distinct(), large
+    return pairs.distinct(), _written(members.where(F.col("texts") > SMALL_BAND).select("text_no", "band_no", "band"), "large-bands")
 
 
-def _between_classes(keyed: DataFrame, texts: DataFrame, large: DataFrame, links: DataFrame, size: int, threshold: float) -> DataFrame:
-    """Verified links ``a < b, similarity`` of texts that share a large band but no class of ``links``.
+def _links_in_blocks(keyed: DataFrame, texts: DataFrame, large: DataFrame, in_large: DataFrame, size: int, threshold: float) -> DataFrame:
+    """All links of texts that share a large band, as ``text_no, other, n`` (see ``similar_texts``).
 
-    One side of each pair lies outside the band's largest class, so a band that is one class
-    costs nothing. Texts are compared in blocks that hold their n-grams too: pairs are pruned
-    on ``FINE_HASHES`` values and verified on the spot, so only links become rows.
+    Every two texts of a band meet in one pair of blocks, which hold their n-grams. They
+    count in the first large band that they share.
     """
-    groups = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    groups = groups.select(F.col("node").alias("text_no"), "component")
-    placed = large.select("text_no", "band").join(groups, "text_no", "left")
-    placed = _written(placed.withColumn("component", F.coalesce("component", "text_no")), "placed-texts")
-    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("band").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("classes"))
-    open_ = _written(placed.join(main.where("classes > 1"), "band"), "open-bands")
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            grams = [shingles(raw, size) for raw in text_bytes(b["text"])]
-            values = [min_hashes(g, FINE_HASHES).astype("<u4").tobytes() for g in grams]
-            grams = pa.array([g.tobytes() for g in grams], pa.binary())
-            yield pa.RecordBatch.from_arrays([b["text_no"], pa.array(values, pa.binary()), grams], ["text_no", "hashes", "grams"])
-
-    fine = _whole(keyed, texts, open_.select("text_no")).mapInArrow(sketch, "text_no bigint, hashes binary, grams binary")
-    fine = _written(fine.dropDuplicates(["text_no"]), "fine-values")
-    weights = open_.join(fine.select("text_no", (F.length("hashes") + F.length("grams")).alias("bytes")), "text_no")
-    open_ = open_.join(weights.groupBy("band").agg(F.sum("bytes").alias("bytes")), "band").join(fine, "text_no")
-    block = F.pmod(F.xxhash64("text_no"), F.ceil(F.col("bytes") / BLOCK_BYTES))
-    outside = (F.col("component") != F.col("main")).alias("outside")
-    blocks = open_.groupBy("band", outside, block.alias("block")).agg(
-        F.collect_list(F.struct("text_no", "component", "hashes", "grams")).alias("held")
-    )
-    blocks = _written(blocks, "blocks")
+            grams = pa.array([shingles(raw, size).tobytes() for raw in text_bytes(b["text"])], pa.binary())
+            yield pa.RecordBatch.from_arrays([b["text_no"], grams], ["text_no", "grams"])
+
+    grams = _whole(keyed, texts, in_large).mapInArrow(cut, "text_no bigint, grams binary").dropDuplicates(["text_no"])
+    held = _written(grams.join(in_large, "text_no").join(texts.select("text_no", "bands"), "text_no"), "texts-of-large-bands")
+    weights = large.join(held.select("text_no", (F.length("grams") + TEXT_BYTES).alias("bytes")), "text_no")
+    blocks = weights.groupBy("band").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("blocks"))
+    block = F.pmod(F.xxhash64("text_no"), F.col("blocks")).alias("block")
+    blocks = large.join(blocks, "band").join(held, "text_no").groupBy("band", "band_no", block)
+    blocks = _written(blocks.agg(F.collect_list(F.struct("text_no", "large", "bands", "grams")).alias("held")), "blocks")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for left, right in zip(batch["x"], batch["y"]):
+            for band_no, same, left, right in zip(*(batch[c].to_pylist() for c in ("band_no", "same")), batch["x"], batch["y"]):
                 x, y = left.values, right.values
-                (a, b), (p, q) = ([side.field(f).to_numpy() for side in (x, y)] for f in ("text_no", "component"))
-                i, j = np.nonzero(p[:, None] != q[None, :])
-                kept = likely(*(_values(side.field("hashes"), FINE_HASHES) for side in (x, y)), i, j, threshold)
-                i, j = i[kept], j[kept]
-                g, h = ([np.frombuffer(v, U) for v in side.field("grams").to_pylist()] for side in (x, y))
-                found = np.array([jaccard(g[m], h[n]) for m, n in zip(i, j)], float)
-                i, j, found = (v[found >= threshold] for v in (i, j, found))
-                ends = pa.array(np.minimum(a[i], b[j])), pa.array(np.maximum(a[i], b[j]))
-                yield pa.RecordBatch.from_arrays([*ends, pa.array(found)], ["a", "b", "similarity"])
-
-    x = blocks.where("outside").select("band", F.col("block").alias("at"), F.col("held").alias("x"))
-    met = x.join(blocks.withColumnRenamed("held", "y"), "band").where("NOT outside OR at <= block")
-    return met.select("x", "y").mapInArrow(compare, "a bigint, b bigint, similarity double").distinct()
+                a, b = (side.field("text_no").to_numpy() for side in (x, y))
+                p, q = (side.field("bands").flatten().to_numpy().reshape(-1, BANDS) for side in (x, y))
+                large = _in_bands(x.field("large").to_numpy())
+                fresh = np.ones((len(a), len(b)), bool)
+                for k in range(band_no):
+                    fresh &= (p[:, k, None] != q[None, :, k]) | ~large[:, k, None]
+                g = [np.frombuffer(v, U) for v in x.field("grams").to_pylist()]
+                h = g if same else [np.frombuffer(v, U) for v in y.field("grams").to_pylist()]
+                links = fresh & (all_similarities(g, h) >= threshold)
+                if same:
+                    np.fill_diagonal(links, True)  # as rows and columns are the same texts
+                rows, columns = joined(links)
+                ends = [(a, rows, links.sum(axis=1) - same)] + [(b, columns, links.sum(axis=0))] * (not same)
+                text_no, other, n = (np.concatenate(v) for v in zip(*ends))
+                some = n > 0
+                yield pa.RecordBatch.from_arrays([pa.array(v[some]) for v in (text_no, a[other], n)], ["text_no", "other", "n"])
+
+    x = blocks.select("band", F.col("block").alias("at"), F.col("held").alias("x"))
+    y = blocks.select("band", "band_no", "block", F.col("held").alias("y"), F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("at"))
+    met = x.join(y, ["band", "at"]).select("band_no", (F.col("at") == F.col("block")).alias("same"), "x", "y")
+    return met.mapInArrow(compare, "text_no bigint, other bigint, n bigint")
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
     """Distinct texts of ``docs`` and the verified links between them.
 
-    Returns ``text_no, text_key, first_id, copies`` and ``a, b, similarity`` (text numbers,
-    ``a < b``). Texts without words are in neither. In large groups the links join all texts
-    of a class, but do not list every pair in it.
+    Returns ``text_no, text_key, first_id, copies`` and ``text_no, other, n``. Over all rows
+    of a text, ``n`` adds up to the number of texts that it is linked to. ``other`` is a text
+    that links lead to, so these rows join all texts of a class, but do not list every pair.
+    Texts without words are in neither.
     """
     keyed = keyed_texts(docs, id_col, text_col)
     texts = _sketches(keyed, size)
@@ -222,8 +259,10 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             if len(b):
-                rows = np.arange(len(b))
-                yield b.select(["a", "b"]).take(pa.array(likely(_values(b["x"]), _values(b["y"]), rows, rows, threshold)))
+                x, y = _values(b["x"]), _values(b["y"])
+                elsewhere = ((band_keys(x) == band_keys(y)) & _in_bands(b["large"].to_numpy())).any(axis=1)
+                kept = likely(x, y, threshold)
+                yield b.select(["a", "b"]).take(pa.array(kept[~elsewhere[kept]]))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, left = None, np.zeros(0, U)
@@ -233,27 +272,31 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 if a != last:
                     last, left = a, shingles(x, size)
                 found.append(jaccard(left, shingles(y, size)))
-            similarity = np.array(found)
-            keep = pa.array(np.flatnonzero(similarity >= threshold))
-            yield pa.RecordBatch.from_arrays([b["a"], b["b"], pa.array(similarity, pa.float64())], ["a", "b", "similarity"]).take(keep)
+            yield b.select(["a", "b"]).take(pa.array(np.flatnonzero(np.array(found) >= threshold)))
 
     values = texts.select("text_no", "hashes")
     pairs, large = _candidates(texts)
-    pairs = pairs.join(values.toDF("a", "x"), "a").join(values.toDF("b", "y"), "b").select("a", "b", "x", "y")
+    # By text, a bit for each of its bands that is large: pairs that share one are compared there.
+    in_large = large.groupBy("text_no").agg(F.expr("sum(shiftleft(1L, band_no))").alias("large"))
+    lefts = values.join(in_large, "text_no", "left").select("text_no", "hashes", F.coalesce("large", F.lit(0)).alias("large"))
+    pairs = pairs.join(lefts.toDF("a", "x", "large"), "a").join(values.toDF("b", "y"), "b").select("a", "b", "x", "y", "large")
     pairs = _written(pairs.mapInArrow(prune, "a bigint, b bigint"), "likely-pairs")
     whole = _whole(keyed, texts, pairs.select(F.explode(F.array("a", "b")).alias("text_no")).distinct())
     both = pairs.join(whole.toDF("b", "y"), "b").join(whole.toDF("a", "x"), "a").select("a", "b", "x", "y")
-    links = _written(both.mapInArrow(verify, "a bigint, b bigint, similarity double").distinct(), "similar-texts")
+    links = both.mapInArrow(verify, "a bigint, b bigint").distinct()
+    links = links.select("a", "b", F.explode(F.array("a", "b")).alias("text_no"))
+    links = links.select("text_no", (F.col("a") + F.col("b") - F.col("text_no")).alias("other"), F.lit(1).cast("long").alias("n"))
     if not large.isEmpty():
-        links = links.union(_written(_between_classes(keyed, texts, large, links, size, threshold), "similar-texts"))
+        links = links.union(_links_in_blocks(keyed, texts, large, in_large, size, threshold))
+    links = _written(links, "similar-texts")
     return texts.select("text_no", "text_key", "first_id", "copies"), links
 
 
 def _classes(docs: DataFrame, id_col: str, text_col: str, size: int, threshold: float) -> DataFrame:
     """Per distinct text with words: its class, links and copies, and whether it heads its class."""
     texts, links = similar_texts(docs, id_col, text_col, size, threshold)
-    ends = links.select(F.explode(F.array("a", "b")).alias("text_no")).groupBy("text_no").agg(F.count("*").alias("n_links"))
-    groups = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    ends = links.groupBy("text_no").agg(F.sum("n").alias("n_links"))
+    groups = connected_components(links.select(F.col("text_no").alias("src"), F.col("other").alias("dst")))
     heads = texts.select(F.col("text_no").alias("component"), F.col("first_id").alias("class_id"))
     groups = groups.join(heads, "component").select(F.col("node").alias("text_no"), "component", "class_id")
     known = texts.join(groups, "text_no", "left").join(ends, "text_no", "left")
@@ -273,9 +316,8 @@ def _classes(docs: DataFrame, id_col: str, text_col: str, size: int, threshold:
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, threshold: float = 0.8) -> DataFrame:
     """The near-duplicate class of each row of ``docs``.
 
-    Returns ``id_col``, ``class_id`` (an id from the class), ``n_links`` (other texts found
-    that are at least ``threshold`` alike; in very large groups those that it was compared
-    with until all were joined) and ``copies`` (rows with the same text).
+    Returns ``id_col``, ``class_id`` (an id from the class), ``n_links`` (other texts that
+    are at least ``threshold`` alike) and ``copies`` (rows with the same text).
 
     Words are runs other than white space. Null and empty texts are like nothing: each row
     is its own class without links. Repeated rows are copies. Other columns are ignored.
