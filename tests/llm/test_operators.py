@@ -132,8 +132,8 @@ def test_quality_rules_reject_odd_forms_only(spark, docs, empty):
 def test_packing_keeps_every_token(docs, empty):
     from tokenizers import Tokenizer
 
-    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    reference = Tokenizer.from_file(path)
     pieces = packing.token_pieces(docs, path, 2, 1024)
     found = defaultdict(list)
     for r in pieces.where("doc_id <> 7").orderBy("doc_id", "piece").collect():
@@ -150,6 +150,19 @@ def test_packing_keeps_every_token(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_packing_reads_markers_and_very_long_runs(spark):
+    from tokenizers import Tokenizer
+
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["one text<|endoftext|>another text", "\n" * 1_500_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lengths = Counter()
+    for r in packing.pack_documents(docs).collect():
+        lengths[r.doc_id] += r.length
+    assert lengths[0] == 6
+    assert lengths == {i: len(reference.encode(t, add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}
+
+
 def test_slot_plan_places_each_rank_once():
     counts = {1000: 3, 500: 7, 24: 5, 1: 40}
     taken = Counter()

@@ -8,7 +8,6 @@ on their rank within their length.
 
 from __future__ import annotations
 
-import base64
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
@@ -22,18 +21,12 @@ from pyspark.sql.window import Window
 
 from vitalis.session import fresh_path
 
-#: How byte-level BPE splits a text into the words that it encodes one by one.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
 @lru_cache(maxsize=2)
 def load_tokenizer(path: str):
-    """A byte-level BPE tokenizer from a file of ranks: a base64 token and its id per line."""
-    import tiktoken
+    """The tokenizer that a JSON file describes, with its marker tokens."""
+    from tokenizers import Tokenizer
 
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(number) for token, number in map(bytes.split, lines)}
-    return tiktoken.Encoding(path, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return Tokenizer.from_file(path)
 
 
 def token_pieces(
@@ -53,7 +46,7 @@ def token_pieces(
         for batch in batches:
             rows, pieces, starts, lengths, ids = [], [], [], [], []
             for row, text in enumerate(batch["text"]):
-                all_ids = np.concatenate([tokenizer.encode_to_numpy(text.as_py()), end])
+                all_ids = np.concatenate([np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, "<u4"), end])
                 first = len(all_ids) % sequence_length or sequence_length
                 cuts = [0, *range(first, len(all_ids) + 1, sequence_length)]
                 for piece, (a, z) in enumerate(zip(cuts, cuts[1:])):
@@ -61,7 +54,7 @@ def token_pieces(
                     pieces.append(piece)
                     starts.append(a)
                     lengths.append(z - a)
-                    ids.append(all_ids[a:z].astype("<u4").tobytes())
+                    ids.append(all_ids[a:z].tobytes())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["id"].take(pa.array(rows, pa.int64())),
@@ -159,10 +152,10 @@ def pack(pieces: DataFrame, sequence_length: int) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, sequence_length: int = 1024) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32, sequence_id, offset`` of each piece.
 
-    ``tokenizer_dir`` holds ``byte_bpe_50k.tiktoken``; it defaults to ``TOKENIZER_DIR``. Texts end
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json``; it defaults to ``TOKENIZER_DIR``. Texts end
     with token 2. The checksum identifies a piece's ids without storing them again.
     """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = token_pieces(docs, path, 2, sequence_length)
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(pieces, sequence_length)
