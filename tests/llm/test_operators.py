@@ -221,6 +221,8 @@ def test_disguised_personal_data(spark):
         "mail jо@exаmple.org": "jо@exаmple.org",  # Cyrillic o and a
         "call ＋４９ １７０ ５５５ １２３４ soon": "＋４９ １７０ ５５５ １２３４",
         "plus four nine one seven zero five five five one": "plus four nine one seven zero five five five one",
+        "call plus 49 170 555 1234": "plus 49 170 555 1234",
+        "+49 one 7 zero 5 five 5 one 2 three": "+49 one 7 zero 5 five 5 one 2 three",
         "we looked at example.org twice": None,
     }
     for text, found in cases.items():

@@ -92,11 +92,6 @@ _REWRITE = re.compile(
     r"|(?P<nothing>[­​-‍⁠﻿]+)",
     re.IGNORECASE,
 )
-#: Without one of these there is nothing to rewrite.
-_HINT = re.compile(
-    rf"[\[({{<][ ]?(?:at|dot|@|\.)[ ]?[\])}}>]| dot |\b{_DIGIT_WORD}[ -]{_DIGIT_WORD}[ -]{_DIGIT_WORD}\b|[^\x00-˿‐-‧]|­",
-    re.IGNORECASE,
-)
 
 
 class Rewritten:
@@ -143,9 +138,9 @@ def all_spans(text: str) -> tuple[list[Span], list[Span]]:
     A disguised span is added where no plain span of its kind overlaps it.
     """
     plain = plain_spans(text)
-    if not _HINT.search(text):
-        return plain, plain
     rewritten = Rewritten(text)
+    if rewritten.text == text:
+        return plain, plain
     taken: list[list[tuple[int, int]]] = [[(a, z) for k, a, z in plain if k == kind] for kind in range(len(KINDS))]
     extra = []
     for kind, a, z in plain_spans(rewritten.text):
