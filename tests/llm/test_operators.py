@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -134,7 +135,7 @@ def test_packing_keeps_every_token(docs, empty):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     reference = Tokenizer.from_file(path)
-    pieces = packing.token_pieces(docs, path, 2, 1024)
+    pieces = packing.token_pieces(docs, os.environ["TOKENIZER_DIR"], 2, 1024)
     found = defaultdict(list)
     for r in pieces.where("doc_id <> 7").orderBy("doc_id", "piece").collect():
         assert r.length == 1024 or r.piece == 0
@@ -215,6 +216,25 @@ def test_benchmark_matches_and_places(spark, empty):
     assert decontamination.find_matches(docs, bench.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_plain_spans_follow_their_patterns():
+    """Random texts made of the characters that matter, against the patterns as they are written."""
+    def luhn(digits: str) -> bool:
+        return sum(int(c) if i % 2 == 0 else sum(map(int, str(2 * int(c)))) for i, c in enumerate(reversed(digits))) % 10 == 0
+
+    patterns = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(p) <= 255 for p in s.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda s: 16 <= len(re.sub(r"[^0-9]", "", s)) <= 19 and luhn(re.sub(r"[^0-9]", "", s))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 8 <= len(re.sub(r"[^0-9]", "", s)) <= 15),
+    ]
+    rng = random.Random(8)
+    for alphabet, length in (("a1.@+- ", 40), ("0123456789 -", 60), ("12.+(", 30)):
+        for _ in range(4000):
+            text = "".join(rng.choices(alphabet, k=rng.randint(0, length)))
+            want = [(k, *m.span()) for k, (p, ok) in enumerate(patterns) for m in re.finditer(p, text) if ok(m.group())]
+            assert personal_data.plain_spans(text) == want, text
+
+
 def test_disguised_personal_data(spark):
     cases = {
         "write to jo.doe at example dot org now": "jo.doe at example dot org",
@@ -223,7 +243,11 @@ def test_disguised_personal_data(spark):
         "plus four nine one seven zero five five five one": "plus four nine one seven zero five five five one",
         "call plus 49 170 555 1234": "plus 49 170 555 1234",
         "+49 one 7 zero 5 five 5 one 2 three": "+49 one 7 zero 5 five 5 one 2 three",
+        "ruf plus vier neun eins sieben null fünf fünf fünf an": "plus vier neun eins sieben null fünf fünf fünf",
+        "+34 seis uno dos tres cuatro cinco seis": "+34 seis uno dos tres cuatro cinco seis",
+        "écris à jo arobase exemple point org": "jo arobase exemple point org",
         "we looked at example.org twice": None,
+        "ſix fıve ſeven FİVE, éone Kone": None,  # letters that only case-blind patterns take for plain ones
     }
     for text, found in cases.items():
         assert [text[a:z] for _, a, z in personal_data.all_spans(text)[1]] == ([found] if found else [])

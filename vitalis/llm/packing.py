@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from vitalis.llm.tokens import byte_tokenizer
 from vitalis.session import fresh_path
 
-@lru_cache(maxsize=2)
-def load_tokenizer(path: str):
-    """The tokenizer that a JSON file describes, with its marker tokens."""
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
-
 
 def token_pieces(
-    docs: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, tokenizer_dir: str, end_id: int, sequence_length: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Tokenise each text, add ``end_id``, and cut it into pieces that fit a sequence.
 
@@ -41,12 +34,12 @@ def token_pieces(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_path)
+        tokenizer = byte_tokenizer(tokenizer_dir)
         end = np.array([end_id], "<u4")
         for batch in batches:
             rows, pieces, starts, lengths, ids = [], [], [], [], []
             for row, text in enumerate(batch["text"]):
-                all_ids = np.concatenate([np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, "<u4"), end])
+                all_ids = np.concatenate([np.array(tokenizer.encode(text.as_py()), "<u4"), end])
                 first = len(all_ids) % sequence_length or sequence_length
                 cuts = [0, *range(first, len(all_ids) + 1, sequence_length)]
                 for piece, (a, z) in enumerate(zip(cuts, cuts[1:])):
@@ -152,11 +145,10 @@ def pack(pieces: DataFrame, sequence_length: int) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, sequence_length: int = 1024) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32, sequence_id, offset`` of each piece.
 
-    ``tokenizer_dir`` holds ``byte_bpe_50k.json``; it defaults to ``TOKENIZER_DIR``. Texts end
+    ``tokenizer_dir`` holds the files of ``ByteTokenizer``; it defaults to ``TOKENIZER_DIR``. Texts end
     with token 2. The checksum identifies a piece's ids without storing them again.
     """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = token_pieces(docs, path, 2, sequence_length)
+    pieces = token_pieces(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"], 2, sequence_length)
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(pieces, sequence_length)
 

@@ -58,11 +58,12 @@ def plain_spans(text: str) -> list[Span]:
     return found
 
 
-#: Letters of other scripts that look like Latin ones, in pairs.
+#: Letters that look like plain Latin ones, in pairs: from other scripts, the long s, the i with and
+#: without a dot, and the kelvin sign. Case-blind patterns take the last four for plain letters.
 _ALIKE = dict(
     zip(
-        "АВЕЅІЈКМНОРСТХУавеѕіјкмнорстхуԁԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧορν",
-        "ABESIJKMHOPCTXYabesijkmhopctxydqwABEZHIKMNOPTYXopv",
+        "АВЕЅІЈКМНОРСТХУавеѕіјкмнорстхуԁԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧορνſıİ\u212a",
+        "ABESIJKMHOPCTXYabesijkmhopctxydqwABEZHIKMNOPTYXopvsiIK",
         strict=True,
     )
 )
@@ -79,13 +80,22 @@ def _to_ascii() -> dict[int, str]:
 
 
 _ASCII = _to_ascii()
-_SPELLED = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789")) | {"oh": "0"}
-_DIGIT_WORD = rf"(?:{'|'.join(_SPELLED)})"
+#: The digits' names in English, German, Spanish and French.
+_NAMES = (
+    "zero one two three four five six seven eight nine",
+    "null eins zwei drei vier fünf sechs sieben acht neun",
+    "cero uno dos tres cuatro cinco seis siete ocho nueve",
+    "zéro un deux trois quatre cinq six sept huit neuf",
+)
+_SPELLED = {name: digit for names in _NAMES for name, digit in zip(names.split(), "0123456789")} | {"oh": "0"}
+#: Longer names first, so that none is cut short by one that it begins with.
+_DIGIT_WORD = rf"(?:{'|'.join(sorted(_SPELLED, key=len, reverse=True))})"
 _OPEN, _CLOSE = r"[ ]?[\[({<][ ]?", r"[ ]?[\])}>][ ]?"
-_DOT = rf"(?:{_OPEN}(?:dot|\.){_CLOSE}| dot )"
+_DOT_WORD = r"(?:dot|punkt|punto|point)"
+_DOT = rf"(?:{_OPEN}(?:{_DOT_WORD}|\.){_CLOSE}| {_DOT_WORD} )"
 #: A bare " at " counts only before a host whose dots are disguised too: "at" is also a word.
 _REWRITE = re.compile(
-    rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}| at (?=[a-z0-9-]+{_DOT}[a-z0-9]))"
+    rf"(?P<at>{_OPEN}(?:at|ät|arroba|arobase|@){_CLOSE}| (?:at|ät|arroba|arobase) (?=[a-z0-9-]+{_DOT}[a-z0-9]))"
     rf"|(?P<dot>{_DOT})"
     rf"|(?P<digits>\b{_DIGIT_WORD}(?:[ -]{_DIGIT_WORD})*\b)"
     r"|(?P<plus>\bplus (?=[0-9]|" + _DIGIT_WORD + r"\b))"
