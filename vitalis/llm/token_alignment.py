@@ -27,7 +27,9 @@ from vitalis.session import fresh_path
 #: Tokens of the first tokenizer after which a text is also merged from another place.
 STRIDE = 512
 #: Characters merged at a time; a longer text is merged alone.
-BATCH_CHARACTERS = 4_000_000
+BATCH_CHARACTERS = 1_000_000
+#: Texts whose links are looked up at a time.
+BATCH_TEXTS = 500
 #: Linked pairs counted in memory before they go to the shuffle.
 COUNTED_PAIRS = 1 << 22
 #: Pairs whose counts each task holds: those with at least this share of all links.
@@ -192,12 +194,18 @@ def align_tokens(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str
     )
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, BATCH_TEXTS):
+            yield batch.slice(first, BATCH_TEXTS)
+
+
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """How many links of all texts hold each pair: ``pair``, ``n``."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, "<u4"), np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in _small(batches):
             new, n = np.unique(np.frombuffer(b"".join(batch["links"].to_pylist()), "<u4"), return_counts=True)
             pairs, where = np.unique(np.concatenate([pairs, new]), return_inverse=True)
             counts = np.bincount(where, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
@@ -232,7 +240,7 @@ def score_links(aligned: DataFrame, b_size: int, common_pairs: int = COMMON_PAIR
     n, best = np.append(n, 0), np.append(best, False)  # the last place stands for rarer pairs
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             links = [np.frombuffer(x, "<u4") for x in batch["links"].to_pylist()]
             sizes = np.array([len(x) for x in links], np.int64)
             all_links = np.concatenate([np.zeros(0, "<u4"), *links]).astype(np.int64)
