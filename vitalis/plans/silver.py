@@ -10,9 +10,10 @@ table, the quarantine and any mart built in the same run use the same survivors.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from vitalis.config import EntityContract, contract as bundled_contract
@@ -20,7 +21,7 @@ from vitalis.operators.dedup import dedup_business_key
 from vitalis.operators.gates import split_tagged, temporal_gate
 from vitalis.operators.privacy import mask_phi
 from vitalis.session import cut_lineage, lake_root
-from vitalis.sinks.writers import read_back, write_partitioned, write_quarantine
+from vitalis.sinks.writers import read_partitioned, write_partitioned, write_quarantine
 from vitalis.sources.tables import read_entity
 
 # Run parameters of the published jobs: the as-of date and the PHI hashing salt.
@@ -33,9 +34,15 @@ def silver_tagged(
     contract: EntityContract,
     as_of: dt.date | str = AS_OF,
     salt: str | None = SALT,
+    order: Sequence[Column] | None = None,
 ) -> DataFrame:
-    """Survivors of the business-key dedup, PHI masked, tagged by the temporal gate."""
-    survivors = dedup_business_key(df, contract.business_keys, time_cols=contract.temporal_checks)
+    """Survivors of the business-key dedup, PHI masked, tagged by the temporal gate.
+
+    Of the rows of one key the first in ``order`` survives (by default the earliest dated one).
+    Columns that the contract doesn't know can take part in the order and are then dropped.
+    """
+    survivors = dedup_business_key(df, contract.business_keys, order, contract.temporal_checks)
+    survivors = survivors.select(*[c for c in df.columns if c in contract.table_columns()])
     if contract.phi_columns and any(c in df.columns for c in contract.phi_columns):
         survivors = mask_phi(survivors, contract.phi_columns, contract.business_keys[0], salt or "")
     return temporal_gate(survivors, contract.temporal_checks, as_of)
@@ -64,11 +71,18 @@ def run_silver(
     as_of: dt.date | str = AS_OF,
     salt: str | None = SALT,
     run_ts: dt.datetime | None = None,
+    order: Sequence[Column] | None = None,
+    other_rejects: DataFrame | None = None,
 ) -> SilverOutput:
-    """Write silver (replacing it) and append the quarantine for one entity."""
+    """Write silver (replacing it) and append the quarantine for one entity.
+
+    ``other_rejects`` are rows refused before, such as corrupt lines; they join the quarantine.
+    """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    tagged = cut_lineage(silver_tagged(df, contract, as_of, salt))
+    tagged = cut_lineage(silver_tagged(df, contract, as_of, salt, order))
     valid, rejects = split_tagged(tagged)
+    if other_rejects is not None:
+        rejects = rejects.unionByName(other_rejects, allowMissingColumns=True)
     silver_path = f"{lake}/{contract.silver_path}"
     write_partitioned(valid, silver_path, contract.silver_partition_by)
     q_path = write_quarantine(rejects, f"{lake}/quarantine/{contract.quarantine_name}", run_ts)
@@ -77,7 +91,7 @@ def run_silver(
 
 def read_silver(spark: SparkSession, lake: str, contract: EntityContract, columns: list[str] | None = None) -> DataFrame:
     """Read a written silver table back under its declared types, also when it is empty."""
-    df = read_back(spark, f"{lake}/{contract.silver_path}", silver_schema(contract))
+    df = read_partitioned(spark, f"{lake}/{contract.silver_path}", silver_schema(contract), contract.silver_partition_by)
     if columns is None:
         return df
     return df.select(*columns)

@@ -18,7 +18,7 @@ import datetime as dt
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -30,8 +30,13 @@ def write_partitioned(
     mode: str = "overwrite",
     target_partitions: int | None = None,
 ) -> str:
-    """Write ``df`` partitioned by ``partition_cols`` (NULL values go to the default partition)."""
+    """Write ``df`` partitioned by ``partition_cols`` (NULL values go to the default partition).
+
+    Directory names can't tell an empty text from NULL, so text columns are also kept in the
+    files, as ``<column>_text``; ``read_partitioned`` puts them back.
+    """
     cols = list(partition_cols)
+    df = df.withColumns({f"{c}_text": F.col(c) for c in _text_columns(df.schema, cols)})
     if target_partitions is not None and target_partitions > 0:
         out = df.repartition(target_partitions, *cols) if cols else df.repartition(target_partitions)
     elif cols:
@@ -45,6 +50,18 @@ def write_partitioned(
     return path
 
 
+def _text_columns(schema: StructType, cols: Sequence[str]) -> list[str]:
+    return [c for c in cols if schema[c].dataType == StringType()]
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: StructType, partition_cols: Sequence[str]) -> DataFrame:
+    """A table of ``write_partitioned`` with its texts as they were; ``schema`` is that of the rows."""
+    texts = _text_columns(schema, partition_cols)
+    kept = StructType([*schema.fields, *(StructField(f"{c}_text", StringType()) for c in texts)])
+    df = read_back(spark, path, kept)
+    return df.withColumns({c: F.coalesce(c, f"{c}_text") for c in texts}).select(*schema.names)
+
+
 def write_compacted(df: DataFrame, path: str, max_files: int = 16, mode: str = "overwrite") -> str:
     """Write at most ``max_files`` files; partitions are merged, rows never reshuffled."""
     df.coalesce(max_files).write.mode(mode).option("compression", "snappy").parquet(path)
