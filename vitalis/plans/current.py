@@ -4,8 +4,8 @@ A row *arrives* with its file: the earliest clean landing notification of its
 ``source_file``. Merging drops in arrival order so that a later message replaces the
 earlier version of its key has a closed form: per key, the row from the latest-arriving
 file (ties to the greatest row). The batch jobs compute that directly in one windowed
-pass, which equals merging drop by drop however the drops are batched; ``merge_latest``
-merges one batch into an existing target the same way.
+pass, which equals merging drop by drop however the drops are batched; the upsert jobs
+merge drops into standing tables.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from vitalis.operators.dedup import greatest_row_order, latest_per_key
 from vitalis.operators.marts import with_fact_flags
 from vitalis.plans.silver import AS_OF
 from vitalis.session import cut_lineage, lake_root
+from vitalis.sinks.commits import Tables, merge_latest
 from vitalis.sinks.writers import overwrite_partitions, read_back, write_partitioned
 from vitalis.sources.landing import with_arrival
 from vitalis.sources.tables import read_entity, read_table
@@ -34,14 +35,6 @@ def arrived(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     return with_arrival(df, read_table(spark, data_dir, "landing_files"))
 
 
-def merge_latest(target: DataFrame, batch: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Merge ``batch`` into ``target`` (both with ``arrival``): update matched, insert new.
-
-    The later arrival wins per key; ties go to the greatest row. Keys are never deleted.
-    """
-    return latest_per_key(target.unionByName(batch), key, columns)
-
-
 def current_table(spark: SparkSession, data_dir: str, entity: str, keep_arrival: bool = False) -> DataFrame:
     """Current rows of an entity: per non-NULL key, its latest-arriving version."""
     c = load_catalog()[entity]
@@ -49,26 +42,30 @@ def current_table(spark: SparkSession, data_dir: str, entity: str, keep_arrival:
     return cur if keep_arrival else cur.drop("arrival")
 
 
-def _upsert_job(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+def upsert_drops(spark: SparkSession, data_dir: str, entity: str, cutoff: dt.datetime = RESTATEMENT_CUTOFF) -> DataFrame:
+    """The standing current table of an entity: what arrived before ``cutoff``, then the later drops merged in."""
     c = load_catalog()[entity]
-    cur = current_table(spark, data_dir, entity).select(*c.table_columns())
-    path = write_partitioned(cur, f"{lake_root(spark)}/current/{entity}")
-    return read_back(spark, path, cur.schema)
+    tables = Tables(spark, f"{lake_root(spark)}/current")
+    rows = arrived(spark, data_dir, entity).select(*c.table_columns(), "arrival")
+    late = F.col("arrival") >= F.lit(str(cutoff)).cast("timestamp_ntz")
+    merge_latest(tables, entity, rows.filter(~late), c.business_keys[0], replace=True)
+    merge_latest(tables, entity, rows.filter(late), c.business_keys[0])
+    return tables.read(entity, c.schema(lineage=True)).select(*c.table_columns())
 
 
 def test_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current test orders: a later message replaces the earlier version of a test."""
-    return _upsert_job(spark, data_dir, "test_master")
+    return upsert_drops(spark, data_dir, "test_master")
 
 
 def lab_result_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current lab results: a corrected result sent later replaces the earlier one."""
-    return _upsert_job(spark, data_dir, "lab_results")
+    return upsert_drops(spark, data_dir, "lab_results")
 
 
 def employee_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current employees: each newer extract row replaces the older version."""
-    return _upsert_job(spark, data_dir, "employee_master")
+    return upsert_drops(spark, data_dir, "employee_master")
 
 
 TRACKED = ["active", "city", "statecode", "supervisor"]

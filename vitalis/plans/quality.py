@@ -6,12 +6,15 @@ import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from vitalis.config import CORRUPT_COLUMN, REASON_COLUMN, load_catalog
 from vitalis.functions.dates import on_or_before
 from vitalis.operators import gates
 from vitalis.operators.dedup import dedup_business_key
 from vitalis.plans.silver import AS_OF
+from vitalis.session import lake_root
+from vitalis.sinks.commits import Tables
 from vitalis.sources.csv_drops import corrupt_split, scan_csv_drops
 from vitalis.sources.landing import drop_entity, landing_verdicts
 from vitalis.sources.tables import read_entity, read_table
@@ -121,23 +124,39 @@ def dq_metrics(
     )
 
 
-def quarantine_replay(spark: SparkSession, data_dir: str, cutoff: dt.date | str = REPLAY_CUTOFF) -> DataFrame:
-    """Orphaned test orders (against employees known at the cutoff), re-checked against all
-    employees now; ``released`` marks those whose employee has since arrived."""
-    tests = read_entity(spark, data_dir, "test_master")
-    emps = read_entity(spark, data_dir, "employee_master")
-    known = emps.filter(on_or_before(F.col("created_date"), cutoff))
-    orphans = gates.referential_orphans(tests, known, "emp_id", "emp_id").drop(REASON_COLUMN)
-    return gates.key_presence(orphans, emps, "emp_id", "emp_id", "released")
+def replay_quarantine(tables: Tables, schema: StructType | str, parents: DataFrame, fk: str, pk: str) -> str:
+    """Check quarantined orphans against ``parents`` again and release those that now have one.
+
+    They leave ``quarantine`` and enter ``valid`` in one commit, as the part whose name is returned.
+    """
+    checked = gates.key_presence(tables.read("quarantine", schema), parents, fk, pk, "_released")
+    released = tables.write("valid", checked.filter("_released").drop("_released"))
+    kept = tables.write("quarantine", checked.filter("NOT _released").drop("_released"))
+    part = released.rpartition("/")[2]
+    tables.commit({"valid": {part: released}, "quarantine": {"orphans": kept}}, replace=["quarantine"])
+    return part
 
 
-def replay_release(orphans: DataFrame, parents: DataFrame, fk: str, pk: str) -> tuple[DataFrame, DataFrame]:
-    """(still quarantined, released) after re-checking orphans against current parents."""
-    checked = gates.key_presence(orphans, parents, fk, pk, "_released")
-    return (
-        checked.filter(~F.col("_released")).drop("_released"),
-        checked.filter(F.col("_released")).drop("_released", REASON_COLUMN),
+def quarantine_replay(spark: SparkSession, data_dir: str, cutoff: dt.date | str = REPLAY_CUTOFF) -> DataFrame:
+    """Test orders without a known employee at the cutoff, checked again against all employees now.
+
+    ``released`` marks those whose employee has arrived since; they have moved to the valid set.
+    """
+    c = load_catalog()["test_master"]
+    schema = c.schema(lineage=True)
+    tests, emps = read_entity(spark, data_dir, c), read_entity(spark, data_dir, "employee_master")
+    known = emps.filter(on_or_before(F.col("created_date"), cutoff))
+    tables = Tables(spark, f"{lake_root(spark)}/checked_tests")
+    tables.commit(
+        {
+            "valid": {"first": tables.write("valid", gates.referential_valid(tests, known, "emp_id", "emp_id"))},
+            "quarantine": {"orphans": tables.write("quarantine", gates.referential_orphans(tests, known, "emp_id", "emp_id").drop(REASON_COLUMN))},
+        },
+        replace=["valid", "quarantine"],
     )
+    part = replay_quarantine(tables, schema, emps, "emp_id", "emp_id")
+    released = tables.read("valid", schema, [part]).withColumn("released", F.lit(True))
+    return released.unionByName(tables.read("quarantine", schema).withColumn("released", F.lit(False)))
 
 
 def landing_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:

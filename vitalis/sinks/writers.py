@@ -20,6 +20,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from vitalis.sinks.commits import Tables
+
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
@@ -127,30 +129,18 @@ def compact_to_size(
     return path
 
 
-def bronze_ingest(
-    df: DataFrame,
-    path: str,
-    batch_id: str,
-    run_ts: dt.datetime,
-) -> str:
+def bronze_ingest(tables: Tables, table: str, df: DataFrame, batch_id: str, run_ts: dt.datetime) -> None:
     """Land raw rows unchanged with ``batch_id``, ``ingest_ts`` and ``ingestion_date``.
 
-    Partitioned by ``ingestion_date`` and ``batch_id`` with dynamic partition overwrite,
-    so rerunning a batch replaces that batch's rows and leaves other batches alone.
+    Each batch is one part of the table, partitioned by ``ingestion_date``. Landing a batch again,
+    on whatever day, replaces its rows and leaves other batches alone.
     """
     out = df.withColumns({
         "batch_id": F.lit(batch_id),
         "ingest_ts": F.lit(run_ts).cast("timestamp"),
         "ingestion_date": F.lit(run_ts.date()),
     })
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
-        .partitionBy("ingestion_date", "batch_id")
-        .parquet(path)
-    )
-    return path
+    tables.commit({table: {batch_id: tables.write(table, out, ["ingestion_date"])}})
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> str:
