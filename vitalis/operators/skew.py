@@ -31,25 +31,37 @@ def salted_aggregation(df: DataFrame, group_key: str, metric_col: str, salt_buck
     )
 
 
+def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
+    """All values of ``key`` that at least ``share`` of the rows hold, and perhaps a few others.
+
+    A frequent-items sketch finds them in one pass over the column; there are at most ``1 / share``.
+    """
+    found = df.select(key).filter(F.col(key).isNotNull()).stat.freqItems([key], share).first()
+    return list(found[0] or [])
+
+
 def salted_join(
     big: DataFrame,
     small: DataFrame,
     key: str,
     buckets: int = 10,
     how: str = "inner",
+    share: float = 0.01,
 ) -> DataFrame:
-    """Join ``big`` to ``small`` on ``key`` with the hot key spread over ``buckets``.
+    """Join ``big`` to ``small`` on ``key`` with its hot keys spread over ``buckets``.
 
-    Each ``big`` row gets one hash bucket; each ``small`` row is repeated once per bucket,
-    so every pair still meets exactly once. Inner and left joins only; the result equals
-    the plain join as a multiset.
+    Keys that hold at least ``share`` of the rows of ``big`` are found first. Each of their rows gets
+    one hash bucket, and only their rows of ``small`` are repeated once per bucket, so every pair
+    still meets exactly once. Rows without a key match nothing and are spread as well. Inner and
+    left joins only; the result equals the plain join as a multiset.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    b = big.withColumn("_salt", row_salt(big, buckets))
-    s = small.withColumnRenamed(key, "_s_key").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
-    )
+    hot = hot_keys(big, key, share)
+    spread = F.col(key).isNull() | F.col(key).isin(hot)
+    b = big.withColumn("_salt", F.when(spread, row_salt(big, buckets)).otherwise(0))
+    copies = F.when(F.col(key).isin(hot), buckets).otherwise(1)
+    s = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1))).withColumnRenamed(key, "_s_key")
     cond = (b[key] == s["_s_key"]) & (b["_salt"] == s["_salt"])
     return b.join(s, cond, how).drop("_salt", "_s_key")
 

@@ -22,11 +22,12 @@ from vitalis.operators.marts import with_fact_flags
 from vitalis.plans.silver import AS_OF
 from vitalis.session import cut_lineage, lake_root
 from vitalis.sinks.commits import Tables, merge_latest
-from vitalis.sinks.writers import overwrite_partitions, read_back, write_partitioned
 from vitalis.sources.landing import with_arrival
 from vitalis.sources.tables import read_entity, read_table
 
 RESTATEMENT_CUTOFF = dt.datetime(2024, 6, 30, 0, 0, 0)
+FACT_CUTOFFS = (RESTATEMENT_CUTOFF, dt.datetime(2024, 10, 1))
+FACT_SOURCES = ("test_master", "lab_results", "employee_master")
 
 
 def arrived(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
@@ -214,79 +215,64 @@ def fact_from_current(spark: SparkSession, data_dir: str, as_of: dt.date | str =
     )
 
 
+FACT = "fact_test_order"
+
+
 def merge_fact_drops(
-    spark: SparkSession,
-    fact_path: str,
+    tables: Tables,
     tests: DataFrame,
     labs: DataFrame,
     emps: DataFrame,
     changed_tests: DataFrame,
-    changed_results: DataFrame | None = None,
+    changed_results: DataFrame,
     as_of: dt.date | str = AS_OF,
 ) -> None:
     """Merge a drop into the written fact, rewriting only the order dates it touches.
 
     ``changed_tests`` holds the test ids whose test, results or employee changed in the
     drop; ``changed_results`` the result ids re-sent in it, whose earlier test (which a
-    correction may have moved them away from) is looked up in the written fact. Touched dates are their order dates before (in the written fact) and after (in
-    the current tests); those partitions are rebuilt from the current tables, so a
-    replaced test or result replaces its rows and a test's placeholder row disappears
-    once a result exists. Other partitions are not rewritten.
+    correction may have moved them away from) is looked up in the written fact. Touched dates
+    are their order dates before (in the written fact) and after (in the current tests). Those
+    are rebuilt from the current tables, so a replaced test or result replaces its rows, a
+    test's placeholder row disappears once a result exists, and a date that lost its last test
+    disappears as a whole.
     """
-    written = spark.read.parquet(fact_path)
-    ids = changed_tests.select(F.col("test_id").alias("_tid"))
-    if changed_results is not None:
-        moved = written.join(
-            changed_results.select(F.col("result_id").alias("_rid")), F.col("result_id") == F.col("_rid"), "left_semi"
-        )
-        ids = ids.unionByName(moved.select(F.col("test_id").alias("_tid")))
-    ids = ids.filter(F.col("_tid").isNotNull()).distinct()
-    old = written.join(ids, F.col("test_id") == F.col("_tid"), "left_semi").select("order_dt")
-    new = tests.join(ids, F.col("test_id") == F.col("_tid"), "left_semi").select(as_date(F.col("order_date")).alias("order_dt"))
-    # Materialised before the rewrite: the plan must not read the folder it replaces.
-    touched = cut_lineage(old.unionByName(new).filter(F.col("order_dt").isNotNull()).distinct())
-    touched_tests = tests.withColumn("_d", as_date(F.col("order_date"))).join(
-        touched, F.col("_d") == F.col("order_dt"), "left_semi"
-    ).drop("_d")
-    rebuilt = fact_over(touched_tests, labs, emps, as_of)
-    # Only dates with rows are replaced, so a date that lost its last test gets an empty row.
-    left = touched_tests.select(as_date(F.col("order_date")).alias("order_dt")).distinct()
-    emptied = touched.join(left, "order_dt", "left_anti")
-    empty = emptied.select(*[F.col(f.name) if f.name == "order_dt" else F.lit(None).cast(f.dataType).alias(f.name) for f in rebuilt.schema])
-    overwrite_partitions(rebuilt.unionByName(empty), fact_path, ["order_dt"])
-
-
-def fact_incremental_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime = RESTATEMENT_CUTOFF) -> DataFrame:
+    schema = fact_over(tests, labs, emps, as_of).schema
+    written = tables.read(FACT, schema)
+    resent = changed_results.select("result_id").filter("result_id IS NOT NULL")
+    moved = written.join(resent, "result_id", "left_semi").select("test_id")
+    ids = changed_tests.select("test_id").unionByName(moved).filter("test_id IS NOT NULL").distinct()
+    old = written.join(ids, "test_id", "left_semi").select("order_dt")
+    new = tests.join(ids, "test_id", "left_semi").select(as_date(F.col("order_date")).alias("order_dt"))
+    touched = cut_lineage(old.unionByName(new).filter("order_dt IS NOT NULL").distinct())
+    rebuilt = fact_over(tests.withColumn("_d", as_date(F.col("order_date"))).join(
+        touched.withColumnRenamed("order_dt", "_d"), "_d", "left_semi"
+    ), labs, emps, as_of)
+    parts = tables.write_parts(FACT, rebuilt, F.col("order_dt"))
+    # One row per calendar day at most.
+    tables.commit({FACT: {day: parts.get(str(day)) for (day,) in touched.collect()}})
+
+
+def fact_incremental_merge(spark: SparkSession, data_dir: str, cutoffs: tuple[dt.datetime, ...] = FACT_CUTOFFS) -> DataFrame:
     """The fact kept in step with the current tables as drops arrive.
 
-    Drops arriving before ``cutoff`` build the fact; the later drops are then merged as
-    one batch, rewriting only the order dates they touch. The result equals a rebuild from
-    the current tables.
+    Drops arriving before the first of ``cutoffs`` build the fact; those up to each further one,
+    and the rest, are merged in turn. The result equals a rebuild from the current tables.
     """
-    path = f"{lake_root(spark)}/current/fact_test_order"
-    early = F.col("arrival") < F.lit(str(cutoff)).cast("timestamp_ntz")
-    first = fact_over(
-        current_as_of(spark, data_dir, "test_master", early),
-        current_as_of(spark, data_dir, "lab_results", early),
-        current_as_of(spark, data_dir, "employee_master", early),
-    )
-    write_partitioned(first, path, ["order_dt"])
-    late = ~early
-    changed = (
-        arrived(spark, data_dir, "test_master").filter(late).select("test_id")
-        .unionByName(arrived(spark, data_dir, "lab_results").filter(late).select("test_id"))
-    )
-    emp_changed = arrived(spark, data_dir, "employee_master").filter(late).select("emp_id").distinct()
-    tests_now = current_table(spark, data_dir, "test_master")
-    changed = changed.unionByName(tests_now.join(emp_changed, "emp_id", "left_semi").select("test_id"))
-    merge_fact_drops(
-        spark, path, tests_now,
-        current_table(spark, data_dir, "lab_results"),
-        current_table(spark, data_dir, "employee_master"),
-        changed.filter(F.col("test_id").isNotNull()),
-        arrived(spark, data_dir, "lab_results").filter(late).select("result_id"),
-    )
-    return spark.read.parquet(path).where("test_id IS NOT NULL").select(*INCREMENTAL_FACT_COLUMNS)
+    tables = Tables(spark, f"{lake_root(spark)}/current")
+    ends = [F.lit(str(c)).cast("timestamp_ntz") for c in cutoffs]
+    arrival = F.col("arrival")
+    first = fact_over(*[current_as_of(spark, data_dir, e, arrival < ends[0]) for e in FACT_SOURCES])
+    tables.commit({FACT: tables.write_parts(FACT, first, F.col("order_dt"))}, replace=[FACT])
+    for begin, end in zip(ends, [*ends[1:], None]):
+        by_then = F.lit(True) if end is None else arrival < end
+        tests, labs, emps = (current_as_of(spark, data_dir, e, by_then) for e in FACT_SOURCES)
+        new_tests, new_labs, new_emps = (arrived(spark, data_dir, e).filter(by_then & (arrival >= begin)) for e in FACT_SOURCES)
+        changed = new_tests.select("test_id").unionByName(new_labs.select("test_id")).unionByName(
+            tests.join(new_emps.select("emp_id"), "emp_id", "left_semi").select("test_id")
+        )
+        merge_fact_drops(tables, tests, labs, emps, changed, new_labs)
+    return tables.read(FACT, first.schema)
 
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) -----------

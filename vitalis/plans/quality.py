@@ -8,11 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from vitalis.config import CORRUPT_COLUMN, REASON_COLUMN, load_catalog
+from vitalis.config import CORRUPT_COLUMN, REASON_COLUMN, EntityContract, load_catalog
 from vitalis.functions.dates import on_or_before
 from vitalis.operators import gates
 from vitalis.operators.dedup import dedup_business_key
-from vitalis.plans.silver import AS_OF
+from vitalis.plans.silver import AS_OF, SALT, read_silver, run_silver
 from vitalis.session import lake_root
 from vitalis.sinks.commits import Tables
 from vitalis.sources.csv_drops import corrupt_split, scan_csv_drops
@@ -124,6 +124,40 @@ def dq_metrics(
     )
 
 
+def reconcile(spark: SparkSession, raw: DataFrame, contract: EntityContract, lake: str, as_of: dt.date | str = AS_OF, salt: str = SALT) -> DataFrame:
+    """Run the silver step on ``raw`` and account for every row: one row of counts.
+
+    Silver and quarantined rows are counted in the written tables, the latter by the time of this
+    run, and duplicates by the keys of ``raw``, so a row that the step lost shows as unaccounted.
+    """
+    run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    written = run_silver(raw, contract, lake, as_of, salt, run_ts)
+    key = F.struct(*contract.business_keys)  # a struct of NULLs counts as one value
+    counts = [
+        raw.agg(F.count("*").alias("landed_rows"), (F.count("*") - F.count_distinct(key)).alias("duplicates_dropped")),
+        read_silver(spark, lake, contract).agg(F.count("*").alias("silver_rows")),
+    ]
+    if written.quarantine_path:
+        rows = spark.read.schema("quarantine_ts timestamp").parquet(written.quarantine_path)
+        own = rows.filter(F.col("quarantine_ts") == F.lit(run_ts).cast("timestamp"))
+        counts.append(own.agg(F.count("*").alias("quarantined_rows")))
+    names = ["landed_rows", "silver_rows", "quarantined_rows", "duplicates_dropped"]
+    together = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), counts)
+    if "quarantined_rows" not in together.columns:
+        together = together.withColumn("quarantined_rows", F.lit(0))
+    left = F.expr("landed_rows - silver_rows - quarantined_rows - duplicates_dropped")
+    return together.agg(*[F.sum(n).alias(n) for n in names]).select(
+        F.lit(contract.name).alias("entity"), *names, left.alias("unaccounted_rows"), (left == 0).alias("balanced")
+    )
+
+
+def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per entity: rows landed, in silver, quarantined, dropped as duplicates, and unaccounted for."""
+    lake = f"{lake_root(spark)}/reconciled"
+    entities = load_catalog().entities.values()
+    return reduce(DataFrame.unionByName, [reconcile(spark, read_entity(spark, data_dir, c), c, lake) for c in entities])
+
+
 def replay_quarantine(tables: Tables, schema: StructType | str, parents: DataFrame, fk: str, pk: str) -> str:
     """Check quarantined orphans against ``parents`` again and release those that now have one.
 

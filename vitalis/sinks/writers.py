@@ -141,16 +141,3 @@ def bronze_ingest(tables: Tables, table: str, df: DataFrame, batch_id: str, run_
         "ingestion_date": F.lit(run_ts.date()),
     })
     tables.commit({table: {batch_id: tables.write(table, out, ["ingestion_date"])}})
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> str:
-    """Replace only the partitions present in ``df``; every other partition is left as is."""
-    (
-        df.hint("rebalance", *partition_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-    return path
