@@ -113,6 +113,18 @@ def survey_completion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# A number that is a member's value. What follows holds whole strings only, so it isn't inside one.
+MEMBER_NUMBER = (
+    r'(:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+    r'(?=\s*[,}](?:[^"]++|"(?:[^"\\]++|\\.)*+")*+$)'
+)
+
+
+def json_answers(raw: Column) -> Column:
+    """Members of a JSON object as text, numbers as they are written; NULL when it isn't valid JSON."""
+    return F.from_json(F.regexp_replace(raw, MEMBER_NUMBER, '$1"$2"'), "map<string,string>", {"allowSingleQuotes": "false"})
+
+
 def survey_answers_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per question of each current survey's answers (JSON or legacy key=value).
 
@@ -122,7 +134,7 @@ def survey_answers_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     s = current_table(spark, data_dir, "survey_master").filter(F.col("answers_raw").isNotNull())
     raw = F.col("answers_raw")
-    members = F.from_json(raw, "map<string,string>")
+    members = json_answers(raw)
     is_obj = members.isNotNull() & raw.rlike(r"\}\s*$")
     legacy = ~is_obj & ~raw.contains("{") & raw.contains("=")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from vitalis.config import load_catalog
 from vitalis.operators.marts import daily_summary, fact_test_order, fhir_observation
 from vitalis.plans.silver import AS_OF, SALT, read_silver, run_silver
-from vitalis.session import lake_root
+from vitalis.session import fresh_path, lake_root
 from vitalis.sinks.writers import read_back, write_partitioned
 from vitalis.sources.landing import landing_verdicts
 from vitalis.sources.tables import read_entity, read_table
@@ -88,9 +88,12 @@ def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_arrival_refresh(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """Judge every arrival event; run one full refresh when any arriving file is valid.
 
-    The verdicts are materialised once; the refresh covers the whole entity tables.
+    All verdicts are written first; the refresh then covers the whole entity tables.
     """
-    verdicts = landing_verdicts(read_table(spark, data_dir, "landing_files")).cache()
-    if not verdicts.filter(F.col("is_valid")).isEmpty():
+    path = fresh_path(spark, "arrival-verdicts")
+    verdicts = landing_verdicts(read_table(spark, data_dir, "landing_files"))
+    verdicts.write.parquet(path)
+    verdicts = spark.read.schema(verdicts.schema).parquet(path)
+    if not verdicts.filter("is_valid").isEmpty():
         full_refresh(spark, data_dir, lake)
     return verdicts

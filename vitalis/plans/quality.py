@@ -236,12 +236,16 @@ def quarantine_union(spark: SparkSession, data_dir: str, as_of: dt.date | str =
 PROFILE_TABLES = ("employee_master", "test_master", "lab_results", "survey_master", "incident_master")
 
 
+def _brief(text: F.Column) -> F.Column:
+    return F.when(F.length(text) > 32, F.md5(text)).otherwise(text)
+
+
 def column_profile(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = PROFILE_TABLES) -> DataFrame:
     """Rows, NULLs, exact distinct values and longest text for every column of each table.
 
     Each table is unpivoted to (column, value) pairs and counted per distinct pair first
     (partial aggregation before the shuffle), then rolled up per column; no per-column
-    pass and no distinct set is held in one task.
+    pass and no distinct set is held in one task. Long texts are told apart by their digests.
     """
     cat = load_catalog()
     parts = []
@@ -253,16 +257,18 @@ def column_profile(spark: SparkSession, data_dir: str, tables: tuple[str, ...] =
         pairs = F.explode(F.array(*[
             F.struct(
                 F.lit(col).alias("column_name"),
-                F.col(col).cast("string").alias("value"),
+                _brief(F.col(col).cast("string")).alias("value"),
                 (F.length(col) if col in text_cols else F.lit(None).cast("int")).alias("len"),
             )
             for col in cols
         ])).alias("p")
         per_value = (
             df.select(pairs)
-            .select("p.*")
+            .select("p.*", F.lit(1).alias("one"))
+            # Every column has a row, also when the table has none.
+            .unionByName(spark.createDataFrame([(col, None, None, 0) for col in cols], "column_name string, value string, len int, one int"))
             .groupBy("column_name", "value")
-            .agg(F.count(F.lit(1)).alias("_n"), F.max("len").alias("_len"))
+            .agg(F.sum("one").alias("_n"), F.max("len").alias("_len"))
         )
         per_col = per_value.groupBy("column_name").agg(
             F.sum("_n").alias("n_rows"),
