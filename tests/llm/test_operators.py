@@ -183,6 +183,16 @@ def test_shards_are_even_and_stay_when_one_leaves(docs):
         sharding.lookup_table(names, 1000)
 
 
+def test_mined_url_rules(spark):
+    """Casino pages are blocked on nearly every host, so they are on one that no stated rule knows."""
+    urls = [f"http://site{i}.net/fr/casino" for i in range(60)] + [f"http://site{i}.org/fr/news" for i in range(20)]
+    urls += [f"http://site{i}.net/de/news" for i in range(20)] + ["http://one.org/de/casino"] + ["http://site0.org/fr/casino/"] * 50
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    got = {r.url: r for r in url_rules.judge_urls(pages, [("net", "/fr/", "block")]).collect()}
+    assert got["http://one.org/de/casino"].verdict == "block" and got["http://one.org/de/casino"].mined == ["path=casino"]
+    assert {r.verdict for u, r in got.items() if "news" in u} == {"allow"}
+
+
 def test_url_rules(spark):
     urls = ["http://A.example.com/en/1", "https://www.example.com/en/2", "http://b.net/fr/?q=1", "http://c.org", "no scheme", None]
     pages = spark.createDataFrame([(u, "x") for u in urls], "url string, host string")
@@ -255,3 +265,24 @@ def test_disguised_personal_data(spark):
     masked = personal_data.mask_personal_data(docs)
     assert masked.columns == docs.columns
     assert {r.doc_id: r.text for r in masked.collect()} == {1: "<email>, 10.0.0.300 and <ip>", 2: None}
+
+
+def test_language_of_a_long_text_with_many_letters(spark):
+    """Slices of letter runs add up to what all runs give at once."""
+    text = "".join(chr(0x4E00 + c) for c in random.Random(2).choices(range(8000), k=60_000))
+    runs, counts = language_id._runs(text)
+    assert len(runs) > 3 * language_id.SLICE
+    whole = counts.astype("f4") @ language_id._run_vectors(runs)
+    got = language_id.text_vectors([text, "", "short"])
+    assert abs(got[0] - whole / (whole @ whole) ** 0.5).max() < 1e-4 and not got[1].any()
+
+
+def test_verdicts_do_not_jump_with_the_size_of_a_source(spark):
+    """A source of 199 texts and one of 201, otherwise alike, judge the same texts alike."""
+    def distances(n: int) -> list[float]:
+        rows = [(i, " ".join(words(i, 60 + i % 40)), "en", "big", "", 0) for i in range(400)]
+        rows += [(1000 + i, " ".join(words(i, 60 + i % 40, "abcdefghijkl")), "en", "small", "", 0) for i in range(n)]
+        described = quality_outliers.describe(spark.createDataFrame(rows, SCHEMA)).checkpoint()
+        return [r.distance for r in quality_outliers.judge(described).where("doc_id BETWEEN 1000 AND 1050").orderBy("doc_id").collect()]
+
+    assert max(abs(a - b) for a, b in zip(distances(199), distances(201))) < 0.2

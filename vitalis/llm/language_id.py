@@ -27,6 +27,9 @@ TEXTS_PER_LANGUAGE = 5_000
 #: Texts whose letter runs are looked up together.
 GROUP = 256
 
+#: Different letter runs whose vectors are held at a time.
+SLICE = 8192
+
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
@@ -61,18 +64,28 @@ def text_vectors(texts: list[str]) -> np.ndarray:
     """A unit vector per text; zeros for a text without letters."""
     found = [_runs(t) for t in texts]
     runs, place = np.unique(np.concatenate([r for r, _ in found]), return_inverse=True)
-    if not len(runs):
-        return np.zeros((len(texts), DIMENSIONS), np.float32)
+    owner = np.repeat(np.arange(len(texts)), [len(r) for r, _ in found])
+    count = np.concatenate([c for _, c in found])
+    order = np.argsort(place, kind="stable")
+    owner, place, count = owner[order], place[order], count[order]
+    out = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for first in range(0, len(runs), SLICE):  # a long text can hold millions of different runs
+        part = runs[first : first + SLICE]
+        own = slice(*np.searchsorted(place, (first, first + SLICE)))
+        counts = np.zeros((len(texts), len(part)), np.float32)
+        counts[owner[own], place[own] - first] = count[own]
+        out += counts @ _run_vectors(part)
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+
+def _run_vectors(runs: np.ndarray) -> np.ndarray:
     parts = [(runs >> U(s)) & U(0x1FFFFF) for s in (42, 21, 0)]
     letters = np.unique(np.concatenate(parts))
     vectors = letter_vectors(letters)
     bound = np.ones((len(runs), DIMENSIONS), np.float32)
     for turn, part in zip((2, 1, 0), parts):
         bound *= np.roll(vectors, turn, axis=1)[np.searchsorted(letters, part)]
-    counts = np.zeros((len(texts), len(runs)), np.float32)
-    counts[np.repeat(np.arange(len(texts)), [len(r) for r, _ in found]), place] = np.concatenate([c for _, c in found])
-    out = counts @ bound
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+    return bound
 
 
 def learn_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, list[float]]:

@@ -5,6 +5,8 @@ even spreads. For each language and source, the minimum covariance determinant d
 bulk of the texts: starting from medians, the mean and covariance of the closest three
 quarters are taken again and again, which never enlarges the determinant. Texts beyond a
 Mahalanobis distance from that bulk are rejected; the outliers themselves cannot widen it.
+A source with few texts has a poor estimate, so the distance from the bulk of the whole language
+counts as well, and the less the more texts the source has.
 
 Everything is an expression or an aggregate. Only sums and quantiles per group are gathered.
 """
@@ -29,8 +31,9 @@ MEDIAN_SQUARE, CUTOFF = 3.357, 33.38
 #: Share of a group that counts as its bulk, and how often the bulk is chosen anew.
 BULK, STEPS = 0.75, 4
 
-#: Sources with fewer texts share one estimate for their language.
-LEAST_GROUP = 200
+#: Weight of a language's estimate beside those of its sources, in texts: a source of as many texts
+#: is judged half by its own estimate.
+LANGUAGE_WEIGHT = 200
 
 
 def describe(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -77,9 +80,9 @@ def _factored(moments: DataFrame) -> DataFrame:
     return moments.select("group", *kept)
 
 
-def _with_distance(points: DataFrame, bulk: DataFrame, how: str = "inner") -> DataFrame:
+def _with_distance(points: DataFrame, bulk: DataFrame) -> DataFrame:
     """Adds ``square``, the squared Mahalanobis distance, by forward substitution."""
-    joined = points.join(bulk, "group", how)
+    joined = points.join(bulk, "group")
     for i, axis in enumerate(AXES):
         rest = F.col(axis) - F.col(f"m_{i}")
         for j in range(i):
@@ -119,31 +122,33 @@ def fit_bulk(points: DataFrame) -> DataFrame:
 def judge(described: DataFrame, lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """``described`` (see ``describe``) with ``distance`` and ``kept``; pass a written table.
 
-    Texts that fail the base rules are not kept and take no part in the estimates. The rest
-    are kept up to a squared distance of ``CUTOFF``. Null languages and sources form groups
-    of their own; a group of one text keeps it. Columns named ``distance`` or ``kept`` are
-    replaced.
+    Texts that fail the base rules are not kept, have no distance and take no part in the
+    estimates. The rest are kept up to a squared distance of ``CUTOFF``. Null languages and sources
+    form groups of their own. Columns named ``distance`` or ``kept`` are replaced.
     """
     others = [c for c in described.columns if c not in ("distance", "kept")]
     row = described.select(
         F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"),
-        F.to_json(F.struct(F.col(lang_col).alias("lang"), F.col(source_col).alias("source"))).alias("own"),
-        F.to_json(F.struct(F.col(lang_col).alias("lang"))).alias("shared"),
+        F.concat(F.lit("source "), F.to_json(F.struct(F.col(lang_col).alias("lang"), F.col(source_col).alias("source")))).alias("own"),
+        F.concat(F.lit("language "), F.to_json(F.struct(F.col(lang_col).alias("lang")))).alias("shared"),
     )
-    axes = [F.col(f"row.form.{a}").alias(a) for a in AXES]
-    sound = row.where(~F.col("row.form.base_failed"))
-    sizes = _written(sound.groupBy("own").count(), "group-sizes")
-    group = F.when(F.col("count") >= LEAST_GROUP, F.concat(F.lit("source "), "own")).otherwise(F.concat(F.lit("language "), "shared"))
-    points = _written(sound.join(sizes, "own").select(group.alias("group"), *axes), "form-points")
+    sound = row.where(~F.col("row.form.base_failed")).select("row", "own", "shared", *[F.col(f"row.form.{a}").alias(a) for a in AXES])
+    points = _written(sound.select(F.explode(F.array("own", "shared")).alias("group"), *AXES), "form-points")
     bulk = fit_bulk(points)
-    placed = row.join(sizes, "own", "left").select("row", group.alias("group"), *axes)
-    scales = bulk.select("group", "scale")
-    measured = _with_distance(placed, bulk.drop("scale"), "left").join(scales, "group", "left")
-    square = F.col("square") / F.col("scale")
-    sound_row = ~F.col("row.form.base_failed")
-    return measured.select(
-        "row.*", F.sqrt(square).alias("distance"), (sound_row & F.coalesce(square <= CUTOFF, F.lit(True))).alias("kept")
-    )
+    sizes = points.groupBy("group").count().withColumn("weight", F.col("count") / (F.col("count") + LANGUAGE_WEIGHT))
+    bulk = _written(bulk.join(sizes.select("group", "weight"), "group"), "weighted-bulk")
+
+    def squares(texts: DataFrame, group: str, name: str) -> DataFrame:
+        """Adds the squared distance from the bulk of a text's ``group``, and the group's weight."""
+        measured = _with_distance(texts.withColumnRenamed(group, "group"), bulk.drop("scale", "weight"))
+        scales = bulk.select("group", F.col("scale").alias("by"), F.col("weight").alias(f"{name}_weight"))
+        return measured.join(scales, "group").withColumn(name, F.col("square") / F.col("by")).drop("group", "square", "by")
+
+    both = squares(squares(sound, "own", "from_source"), "shared", "from_language")
+    weight = F.col("from_source_weight")
+    square = weight * F.col("from_source") + (1 - weight) * F.col("from_language")
+    failed = row.where("row.form.base_failed").select("row.*", F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept"))
+    return both.select("row.*", F.sqrt(square).alias("distance"), (square <= CUTOFF).alias("kept")).unionByName(failed)
 
 
 def keep_usual_texts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:

@@ -1,6 +1,7 @@
 """Filter URLs by stated rules and by rules mined from labelled URLs.
 
-FP-growth finds combinations of URL tokens that come with blocked URLs. Combinations with
+FP-growth finds combinations of URL tokens that come with blocked URLs, and hardly ever with
+others. Combinations with
 enough support and confidence become rules, less those that a shorter one already covers.
 An inverted index leads from a rule's rarest token to the rule, so a URL meets only the
 rules that it may fit.
@@ -26,7 +27,7 @@ SITE_RULES = (
     ("net", "/fr/", "block"),
 )
 
-#: A mined rule's share of labelled URLs, and how many of the URLs it fits must be blocked.
+#: A mined rule's share of all URLs, and how many of the URLs it fits must be blocked already.
 MIN_SUPPORT, MIN_CONFIDENCE = 0.005, 0.95
 
 BLOCKED = "label=block"
@@ -104,9 +105,10 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], url_col: str = "url") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``mined``.
 
-    Stated ``rules`` decide where one fits. Their verdicts label the URLs that the other
-    rules are mined from; ``mined`` holds the tokens of the most confident one that blocks a
-    URL. All else is allowed, null and malformed URLs too. Columns of ``pages`` with these
+    Stated ``rules`` decide where one fits. Further rules are mined from the URLs that these
+    block; a URL that none of them blocks counts against a mined rule, and URLs of one host with
+    the same tokens count once. ``mined`` holds the tokens of the most confident rule that blocks
+    a URL. All else is allowed, null and malformed URLs too. Columns of ``pages`` with these
     names are replaced; every row stays.
     """
     names = ("host", "path", "rule", "verdict", "mined")
@@ -118,11 +120,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], url_col:
     rows = rows.withColumns(
         {"stated": stated_rule(F.col("host"), F.col("path"), rules), "tokens": url_tokens(F.col("host"), F.col("path"), url)}
     )
-    labelled = rows.where("stated IS NOT NULL").select("tokens", (F.col("stated.verdict") == "block").alias("blocked"))
+    blocked = F.coalesce(F.col("stated.verdict") == "block", F.lit(False)).alias("blocked")
+    labelled = rows.select("host", "tokens", blocked).distinct()
     mined = _written(mine_rules(labelled), "url-rules")
 
     # URLs with the same tokens are judged once; only tokens that rules use tell them apart.
-    # Each is in MIN_SUPPORT of the labelled URLs, so there are few, whatever the input.
+    # Each is in MIN_SUPPORT of the URLs, so there are few, whatever the input.
     used = sorted(r[0] for r in mined.select(F.explode("tokens")).distinct().collect())
     reduced = rows.withColumn("tokens", F.array_intersect("tokens", F.lit(used) if used else F.array().cast("array<string>")))
     kinds = reduced.where("stated IS NULL").select("tokens").distinct()
