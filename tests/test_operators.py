@@ -21,8 +21,9 @@ from vitalis.operators.marts import (
 )
 from vitalis.operators.privacy import mask_phi
 from vitalis.operators.skew import salted_aggregation, salted_join
-from vitalis.plans.current import fact_over, merge_fact_drops
+from vitalis.plans.current import FACT, fact_over, merge_fact_drops
 from vitalis.plans.silver import read_silver, run_silver
+from vitalis.sinks.commits import Tables
 from vitalis.sources.landing import landing_verdicts
 
 AS_OF = dt.date(2024, 12, 31)
@@ -251,9 +252,10 @@ def test_fact_merge_moves_a_test_off_a_date_that_it_leaves_empty(spark, tmp_path
 
     no_results = spark.createDataFrame([], contract("lab_results").schema(lineage=True))
     no_people = spark.createDataFrame([], contract("employee_master").schema(lineage=True))
-    path = str(tmp_path / "fact")
-    fact_over(tests_on("2024-03-01"), no_results, no_people).write.partitionBy("order_dt").parquet(path)
+    tables = Tables(spark, str(tmp_path))
+    fact = fact_over(tests_on("2024-03-01"), no_results, no_people)
+    tables.commit({FACT: tables.write_parts(FACT, fact, F.col("order_dt"))})
     moved = tests_on("2024-04-02")
-    merge_fact_drops(spark, path, moved, no_results, no_people, moved.select("test_id"))
-    rows = spark.read.parquet(path).where("test_id IS NOT NULL").collect()
-    assert [str(r.order_dt) for r in rows] == ["2024-04-02"]
+    merge_fact_drops(tables, moved, no_results, no_people, moved.select("test_id"), no_results)
+    rows = tables.read(FACT, fact.schema).collect()
+    assert [(r.test_id, str(r.order_dt)) for r in rows] == [("T1", "2024-04-02")]
