@@ -12,6 +12,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from vitalis.config import load_catalog
+
 TABLES = (
     "employee_master", "test_master", "lab_results", "survey_master", "incident_master",
     "lab_codes", "landing_files", "raw_lines",
@@ -51,6 +53,21 @@ def odd() -> str:
     return str(data_root() / "odd")
 
 
+LANDING = "file_id long, bucket string, object_key string, event_time timestamp_ntz, file_size long, lookup_error string"
+CODES = "loinc_code string, analyte string, test_name string, units string, ref_low double, ref_high double, result_kind string"
+RAW_LINES = "file_id long, line_no int, line string"
+
+
+def land_tables(spark: SparkSession, folder: Path, **tables: list[dict]) -> str:
+    """Write tables as jobs expect them; columns that a row doesn't name are NULL, tables not named are empty."""
+    schemas = {name: contract.schema(lineage=True) for name, contract in load_catalog().entities.items()}
+    for name, schema in {**schemas, "landing_files": LANDING, "lab_codes": CODES, "raw_lines": RAW_LINES}.items():
+        names = spark.createDataFrame([], schema).columns
+        rows = [tuple(r.get(c) for c in names) for r in tables.get(name, [])]
+        spark.createDataFrame(rows, schema).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

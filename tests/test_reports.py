@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from tests.conftest import land_tables
 from vitalis.config import load_catalog
 from vitalis.plans import analytics, gold, quality
 
@@ -14,17 +15,8 @@ DAY = dt.datetime(2024, 5, 1, 8)
 
 @pytest.fixture
 def land(spark, tmp_path):
-    """Writes entity tables; columns that a row doesn't name are NULL, tables not named are empty."""
     spark.conf.set("vitalis.lake.root", str(tmp_path / "lake"))
-
-    def write(**tables: list[dict]) -> str:
-        for name, contract in load_catalog().entities.items():
-            schema = contract.schema(lineage=True)
-            rows = [tuple(r.get(c) for c in schema.names) for r in tables.get(name, [])]
-            spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
-        return str(tmp_path)
-
-    return write
+    return lambda **tables: land_tables(spark, tmp_path, **tables)
 
 
 def test_dim_employee_as_written(spark, land):

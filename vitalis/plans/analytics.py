@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from vitalis.config import load_catalog
 from vitalis.functions.dates import as_date
 from vitalis.functions.text import is_plain_decimal, norm_lower, plain_decimal
 from vitalis.operators.graph import connected_components
@@ -263,18 +264,33 @@ def heavy_hitter_loinc_codes(spark: SparkSession, data_dir: str, k: int = 10) ->
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "loinc_code", "est_rows")
 
 
+DRAW_RANGES = 4096
+
+
 def stratified_audit_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible random sample of ceil(fraction * n) current tests from every provider.
 
-    Rows are ranked within their stratum by a seeded hash of the key, so the draw is
-    uniform, repeatable and needs no driver-side loop.
+    A seeded hash of the key orders the rows of a provider, and the first ones are drawn. Hashes
+    are counted in ``DRAW_RANGES`` ranges, so that only the rows of the range in which the draw
+    ends need sorting, however many orders one provider has.
     """
-    tests = current_table(spark, data_dir, "test_master")
-    n = F.count(F.lit(1)).over(Window.partitionBy("provider_name"))
-    order = Window.partitionBy("provider_name").orderBy(F.xxhash64(F.lit(seed), F.col("test_id")), "test_id")
-    ranked = tests.withColumn("n_in_stratum", n).withColumn("_r", F.row_number().over(order))
-    take = F.ceil(F.col("n_in_stratum") * F.lit(fraction) - F.lit(1e-9))
-    return ranked.filter(F.col("_r") <= take).drop("_r").withColumn("n_in_stratum", F.col("n_in_stratum").cast("long"))
+    draw = F.xxhash64(F.lit(seed), F.col("test_id"))
+    tests = current_table(spark, data_dir, "test_master").withColumn("_draw", draw)
+    tests = tests.withColumn("_range", F.floor(F.col("_draw") / F.lit(2.0**64 / DRAW_RANGES)))
+    provider = Window.partitionBy("provider_name")
+    before = F.sum("_n").over(provider.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")
+    ranges = (
+        tests.groupBy("provider_name", "_range")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("provider_name", "_range", before.alias("_before"), F.sum("_n").over(provider).alias("n_in_stratum"))
+        .withColumn("_left", F.ceil(F.col("n_in_stratum") * F.lit(fraction) - F.lit(1e-9)) - F.col("_before"))
+        .filter("_left > 0")
+        .select(F.col("provider_name").alias("_provider"), F.col("_range").alias("_drawn"), "_left", "n_in_stratum")
+    )
+    open_ = tests.join(ranges, F.col("provider_name").eqNullSafe(F.col("_provider")) & (F.col("_range") == F.col("_drawn")))
+    place = F.row_number().over(Window.partitionBy("provider_name", "_range").orderBy("_draw", "test_id"))
+    chosen = open_.withColumn("_place", place).filter("_place <= _left")
+    return chosen.select(*load_catalog()["test_master"].table_columns(), "n_in_stratum")
 
 
 ROBUST_Z_SCALE = 1.4826

@@ -18,7 +18,7 @@ from vitalis.config import load_catalog
 from vitalis.functions.dates import as_date, on_or_before
 from vitalis.functions.text import norm_lower
 from vitalis.operators.dedup import greatest_row_order, latest_per_key
-from vitalis.operators.marts import with_fact_flags
+from vitalis.operators.marts import daily_summary, with_fact_flags
 from vitalis.plans.silver import AS_OF
 from vitalis.session import cut_lineage, lake_root
 from vitalis.sinks.commits import Tables, merge_latest
@@ -148,30 +148,73 @@ def retest_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = current_table(spark, data_dir, "lab_results").filter(
         F.col("emp_id").isNotNull() & F.col("loinc_code").isNotNull() & F.col("result_date").isNotNull()
     )
-    w = Window.partitionBy("emp_id", "loinc_code").orderBy("result_date", "result_id")
-    prev = cur.withColumn("prev_result_id", F.lag("result_id").over(w)).withColumn(
-        "_prev_date", F.lag("result_date").over(w)
-    )
-    return prev.filter(F.col("_prev_date").isNotNull()).select(
+    return previous_results(cur).select(
         "result_id",
-        "prev_result_id",
+        F.col("_prev.result_id").alias("prev_result_id"),
         "emp_id",
         "loinc_code",
-        F.datediff(as_date(F.col("result_date")), as_date(F.col("_prev_date"))).cast("int").alias("days_between"),
+        F.datediff(as_date(F.col("result_date")), as_date(F.col("_prev.result_date"))).cast("int").alias("days_between"),
     )
 
 
+def previous_results(results: DataFrame) -> DataFrame:
+    """Results with the one before them (``_prev``) of the same employee and analyte; first ones are left out.
+
+    Each month is ordered by itself and begins with the last result of the month before, so an
+    account that many people share is ordered by many tasks.
+    """
+    series = ["emp_id", "loinc_code"]
+    place = F.struct("result_date", "result_id")
+    rows = results.withColumn("_month", F.trunc("result_date", "month"))
+    last = rows.groupBy(*series, "_month").agg(F.max(place).alias("_last"))
+    carried = last.select(*series, "_month", F.lag("_last").over(Window.partitionBy(*series).orderBy("_month")).alias("_carried"))
+    within = F.lag(place).over(Window.partitionBy(*series, "_month").orderBy("result_date", "result_id"))
+    linked = rows.withColumn("_within", within).join(carried, [*series, "_month"])
+    return linked.withColumn("_prev", F.coalesce("_within", "_carried")).filter("_prev IS NOT NULL")
+
+
+SUMMARY = "daily_summary"
+
+
+def restate_summary(
+    tables: Tables, tests: DataFrame, results: DataFrame, emps: DataFrame, dates: DataFrame, as_of: dt.date | str = AS_OF
+) -> None:
+    """Recompute the written daily summary for the order ``dates`` (``report_date``) and no others.
+
+    A date that has no tests any more disappears.
+    """
+    due = tests.withColumn("_d", as_date(F.col("order_date"))).join(dates.select(F.col("report_date").alias("_d")), "_d", "left_semi")
+    parts = tables.write_parts(SUMMARY, daily_summary(fact_over(due, results, emps, as_of), as_of), F.col("report_date"))
+    # One row per calendar day at most.
+    days = [day for (day,) in dates.select("report_date").distinct().collect()]
+    tables.commit({SUMMARY: {day: parts.get(str(day)) for day in days}})
+
+
 def late_result_restatement(spark: SparkSession, data_dir: str, cutoff: dt.datetime = RESTATEMENT_CUTOFF) -> DataFrame:
-    """Report dates whose daily summary must be recomputed because results arrived late."""
-    late = arrived(spark, data_dir, "lab_results").filter(F.col("arrival") >= F.lit(str(cutoff)).cast("timestamp_ntz"))
+    """Report dates whose daily summary was recomputed because results arrived late.
+
+    The summary is first written from the results that arrived before ``cutoff``. A result sent again
+    may have moved from one test to another; the earlier test's date is then recomputed as well.
+    """
+    tables = Tables(spark, f"{lake_root(spark)}/current")
+    in_time = F.col("arrival") < F.lit(str(cutoff)).cast("timestamp_ntz")
+    tests, emps = current_table(spark, data_dir, "test_master"), current_table(spark, data_dir, "employee_master")
+    before = current_as_of(spark, data_dir, "lab_results", in_time)
+    first = daily_summary(fact_over(tests, before, emps), AS_OF)
+    tables.commit({SUMMARY: tables.write_parts(SUMMARY, first, F.col("report_date"))}, replace=[SUMMARY])
+
+    late = arrived(spark, data_dir, "lab_results").filter(~in_time)
     dates = (
         read_entity(spark, data_dir, "test_master")
         .filter(F.col("test_id").isNotNull() & F.col("order_date").isNotNull())
-        .select(F.col("test_id").alias("_tid"), as_date(F.col("order_date")).alias("report_date"))
+        .select("test_id", as_date(F.col("order_date")).alias("report_date"))
         .distinct()
     )
-    touched = late.join(dates, late["test_id"] == dates["_tid"], "inner")
-    return touched.groupBy("report_date").agg(F.count(F.lit(1)).alias("late_results"))
+    touched = cut_lineage(late.join(dates, "test_id").groupBy("report_date").agg(F.count(F.lit(1)).alias("late_results")))
+    moved = before.join(late.select("result_id"), "result_id", "left_semi").join(dates, "test_id")
+    restated = touched.select("report_date").unionByName(moved.select("report_date")).distinct()
+    restate_summary(tables, tests, current_table(spark, data_dir, "lab_results"), emps, restated)
+    return touched
 
 
 def current_as_of(spark: SparkSession, data_dir: str, entity: str, arrived_by: F.Column | None = None) -> DataFrame:
