@@ -3,6 +3,10 @@
 Each stage gets the documents that its predecessor kept and returns those it keeps, with the
 same columns; the last one returns the packed pieces. Between stages the documents are
 written out, so a lost executor costs no more than the running stage.
+
+Documents without words, null texts included, go in the first stage. Repeated rows count as copies of
+each other, so one of them stays. Columns that the stages don't know stay until packing. Without any
+documents every stage returns no rows, and an empty benchmark removes nothing.
 """
 
 from __future__ import annotations

@@ -183,6 +183,17 @@ def test_shards_are_even_and_stay_when_one_leaves(docs):
         sharding.lookup_table(names, 1000)
 
 
+def test_columns_may_have_any_name(spark):
+    names = ["length", "bucket", "row_no", "rank", "piece", "slots", "Offset"]
+    pieces = spark.createDataFrame([(600, 1, 2, 3, 4, 5, 6), (424, 1, 2, 3, 4, 5, 6)], [*names])
+    packed = packing.pack(pieces, 1024)
+    assert packed.columns == [*names[:-1], "sequence_id", "offset"]
+    assert sorted(map(tuple, packed.collect())) == [(424, 1, 2, 3, 4, 5, 0, 600), (600, 1, 2, 3, 4, 5, 0, 0)]
+    rows = spark.createDataFrame([("a", "b", 1), ("a", "c", 2)], "SHARD string, Slot string, key int")
+    placed = sharding.assign_shards(rows, ["SHARD"], ["x", "y", "z"], 1009).collect()
+    assert len(placed) == 2 and len({r["shard"] for r in placed}) == 1 and {r["key"] for r in placed} == {1, 2}
+
+
 def test_mined_url_rules(spark):
     """Casino pages are blocked on nearly every host, so they are on one that no stated rule knows."""
     urls = [f"http://site{i}.net/fr/casino" for i in range(60)] + [f"http://site{i}.org/fr/news" for i in range(20)]

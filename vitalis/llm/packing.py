@@ -109,12 +109,12 @@ def pack(pieces: DataFrame, sequence_length: int) -> DataFrame:
     ``pieces`` needs ``length``, from 1 to ``sequence_length``; it is written out once, so
     that ranks stay the same on retries. Rows are ranked within a length and one of many
     buckets, and buckets are lined up by their counts, so no task holds all pieces of a
-    common length.
+    common length. Columns of ``pieces`` that have the two names are replaced; others may have any name.
     """
     spark = pieces.sparkSession
-    others = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    others = F.struct(*[F.col(f"`{c}`") for c in pieces.columns if c.lower() not in ("sequence_id", "offset")])
     bucket = F.spark_partition_id()
-    numbered = pieces.select(*others, bucket.alias("bucket"), F.monotonically_increasing_id().alias("row_no"))
+    numbered = pieces.select(others.alias("piece"), "length", bucket.alias("bucket"), F.monotonically_increasing_id().alias("row_no"))
     path = fresh_path(spark, "numbered-pieces")
     numbered.write.parquet(path)
     numbered = spark.read.parquet(path)
@@ -138,7 +138,7 @@ def pack(pieces: DataFrame, sequence_length: int) -> DataFrame:
     place = (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("first_rank") + F.col("slots"))
     s = F.broadcast(slots.withColumnRenamed("length", "slot_length"))
     return ranked.join(s, (F.col("length") == F.col("slot_length")) & place).select(
-        *others, (F.col("first_sequence") + F.col("rank") - F.col("first_rank")).alias("sequence_id"), "offset"
+        "piece.*", (F.col("first_sequence") + F.col("rank") - F.col("first_rank")).alias("sequence_id"), "offset"
     )
 
 

@@ -58,7 +58,7 @@ def assign_shards(
 ) -> DataFrame:
     """``rows`` with the columns ``slot`` and ``shard``; all rows with equal keys share them.
 
-    Nulls are keys like any other. Columns of ``rows`` that have the two names are replaced.
+    Nulls are keys like any other. Columns of ``rows`` that have the two names, in any case, are replaced.
     The table has ``size`` rows whatever the input, so broadcasting it is safe; nothing is
     shuffled.
     """
@@ -67,9 +67,7 @@ def assign_shards(
     slots = spark.createDataFrame(list(enumerate(table)), "slot int, shard string")
     # Nulls are skipped by the hash function, so their places are hashed as well.
     parts = [x for k in keys for x in (F.col(k).isNull(), F.col(k))]
-    placed = rows.withColumn("slot", F.pmod(F.xxhash64(*parts), F.lit(size)).cast("int"))
-    if "shard" in rows.columns:
-        placed = placed.drop("shard")
+    placed = rows.withColumn("slot", F.pmod(F.xxhash64(*parts), F.lit(size)).cast("int")).drop("shard")
     return placed.join(F.broadcast(slots), "slot").select(*[c for c in placed.columns if c != "slot"], "slot", "shard")
 
 
