@@ -10,6 +10,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from vitalis.llm import decontamination, jaccard_join, language_id, packing, personal_data, quality_outliers, sharding, suffix_dedup, url_rules, window_dedup
@@ -237,6 +238,29 @@ def test_benchmark_matches_and_places(spark, empty):
     assert decontamination.find_matches(docs, bench.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_only_benchmark_windows_that_a_text_opens_are_looked_up(monkeypatch):
+    items = [words(i, 20) for i in range(100, 140)]
+    asked = []
+    bound = decontamination.SuffixArray.bound
+    monkeypatch.setattr(decontamination.SuffixArray, "bound", lambda self, query, *rest: asked.append(len(query)) or bound(self, query, *rest))
+    test = decontamination.Benchmark(list(range(40)), [" ".join(x) for x in items], 13)
+    text = decontamination.words_of(np.frombuffer(" ".join(["x", *items[7], "y"]).encode(), np.uint8))
+    matches, hit = [[]], np.zeros(len(text) + 1, bool)
+    decontamination._search_shard(test, [text], hit, matches)
+    assert [(m["item_id"], m["longest"]) for m in matches[0]] == [(7, 20)] and hit.sum() == 20
+    assert asked == [8, 8]  # one item's windows of 13 words, not those of all forty
+
+
+def test_lines_to_rewrite_miss_no_disguise():
+    """Random texts of the words that matter: every match lies in a line that is looked at."""
+    rng = random.Random(3)
+    parts = ["one", "FÜNF", "zéro", "un", "gone", " ", " ", "-", "\n", "at", "ÄT", "dot", "[", ")", "@", ".", "plus ", "7", "é", "a1", "\u200b", "\r"]
+    texts = ["", *("".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(20_000))]
+    for text, lines in zip(texts, personal_data.lines_to_rewrite(texts), strict=True):
+        found = [m.span() for line in lines for m in personal_data._REWRITE.finditer(text, *line)]
+        assert found == [m.span() for m in personal_data._REWRITE.finditer(text)], text
+
+
 def test_plain_spans_follow_their_patterns():
     """Random texts made of the characters that matter, against the patterns as they are written."""
     def luhn(digits: str) -> bool:

@@ -6,7 +6,9 @@ it would stand share the longest verbatim match, and the range of suffixes that
 its first words gives every place where they occur. Words are compared by 64-bit hashes.
 
 The benchmark is sent out in blocks of bounded size, whatever its own size. Suffixes whose
-opening words occur nowhere in the block are left out of the sort, as they match nothing.
+opening words occur nowhere in the block are left out of the sort, as they match nothing, and
+so are benchmark suffixes whose opening words a shard lacks: a larger benchmark hardly slows
+the search of a text that it shares nothing with.
 """
 
 from __future__ import annotations
@@ -99,20 +101,26 @@ class Benchmark:
 
     def __init__(self, item_ids: list, texts: list[str], window: int) -> None:
         self.item_ids = item_ids
-        items = [words_of(np.frombuffer(t.encode(), np.uint8)) for t in texts]
-        rows, sizes, owners, places = [], [], [], []
-        for i, words in enumerate(items):
+        rows, sizes, places = [np.zeros((0, window), U)], [], []
+        for text in texts:
+            words = words_of(np.frombuffer(text.encode(), np.uint8))
             size = min(window, len(words))
-            for j in range(len(words) - size + 1 if size else 0):
-                rows.append(np.concatenate([words[j : j + size], np.zeros(window - size, U)]))
-                sizes.append(size)
-                owners.append(i)
-                places.append(j)
-        self.rows = np.array(rows, U).reshape(-1, window)
-        self.sizes, self.owners, self.places = (np.array(x, np.int64) for x in (sizes, owners, places))
-        self.openings = [np.unique(self.opening(self.rows[self.sizes == n].T, n)) for n in range(1, min(4, window + 1))]
-        long_ = self.rows[self.sizes >= 4]
-        self.openings.append(np.unique(self.opening(long_.T, 4)) if window >= 4 else np.zeros(0, U))
+            padded = np.concatenate([words, np.zeros(window - size, U)])
+            count = len(words) - size + 1 if size else 0
+            rows.append(np.lib.stride_tricks.sliding_window_view(padded, window)[:count])
+            sizes.append(size)
+            places.append(np.arange(count))
+        counts = [len(p) for p in places]
+        self.rows = np.concatenate(rows)
+        self.sizes, self.owners = (np.repeat(np.array(x, np.int64), counts) for x in (sizes, np.arange(len(texts))))
+        self.places = np.concatenate([np.zeros(0, np.int64), *places])
+        #: By number of opening words: their values in order, and the row behind each.
+        self.openings = []
+        for n in range(1, min(4, window) + 1):
+            rows_ = np.flatnonzero(self.sizes >= n if n == 4 else self.sizes == n)
+            values = self.opening(self.rows[rows_].T, n)
+            order = np.argsort(values, kind="stable")
+            self.openings.append((values[order], rows_[order]))
 
     @staticmethod
     def opening(words: np.ndarray, n: int) -> np.ndarray:
@@ -122,16 +130,19 @@ class Benchmark:
             total = mixed(total + words[k])
         return total
 
-    def candidates(self, words: np.ndarray) -> np.ndarray:
-        """Places in ``words`` whose opening words also open a test suffix."""
+    def candidates(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``words`` whose opening words also open a test suffix, and the rows of those suffixes."""
         found = np.zeros(len(words), bool)
-        for n, known in enumerate(self.openings, 1):
+        opened = np.zeros(len(self.rows), bool)
+        for n, (known, rows) in enumerate(self.openings, 1):
             if len(known) and len(words) >= n:
                 size = len(words) - n + 1
                 value = self.opening(np.array([words[k : k + size] for k in range(n)]), n)
                 at = np.minimum(np.searchsorted(known, value), len(known) - 1)
-                found[:size] |= known[at] == value
-        return np.flatnonzero(found)
+                same = known[at] == value
+                found[:size] |= same
+                opened[rows[np.isin(known, value[same])]] = True
+        return np.flatnonzero(found), np.flatnonzero(opened)
 
 
 def _blocks(benchmark: DataFrame) -> list:
@@ -200,13 +211,13 @@ def _search_shard(test: Benchmark, texts: list[np.ndarray], hit: np.ndarray, mat
     """Look up every test suffix in the suffix array of ``texts``; marks ``hit`` words."""
     # A value between texts that no word has keeps matches inside one text.
     words = np.concatenate([x for t in texts for x in (t, np.zeros(1, U))])
-    starts = test.candidates(words)
+    starts, opened = test.candidates(words)
     if not len(starts):
         return
     array = SuffixArray(words, starts, test.rows.shape[1])
-    low, high = (array.bound(test.rows, test.sizes, after) for after in (False, True))
+    low, high = (array.bound(test.rows[opened], test.sizes[opened], after) for after in (False, True))
     count = high - low
-    query = np.repeat(np.arange(len(count)), count)
+    query = np.repeat(opened, count)
     if not len(query):
         return
     at = array.starts[np.arange(len(query)) - np.repeat(np.cumsum(count) - count - low, count)]

@@ -4,6 +4,7 @@ Plain e-mail addresses, IP addresses, card and phone numbers are found as they s
 transducer then rewrites the text, keeping where every written character came from:
 look-alike letters and digits become ASCII, spelled digits become digits, and "at" and "dot"
 disguises become signs. What is found in the rewritten text is mapped back to the source.
+Only lines in which a quick search finds something to rewrite go through the transducer.
 """
 
 from __future__ import annotations
@@ -12,8 +13,11 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,7 +83,18 @@ def _to_ascii() -> dict[int, str]:
     return table
 
 
-_ASCII = _to_ascii()
+_ASCII = np.arange(0x110000, dtype="<u4")
+for _code, _plain in _to_ascii().items():
+    _ASCII[_code] = ord(_plain)
+
+
+def in_ascii(text: str) -> str:
+    """``text`` with ASCII characters for those that stand for them; keeps the length."""
+    if text.isascii():
+        return text
+    return _ASCII[np.frombuffer(text.encode("utf-32-le"), "<u4")].tobytes().decode("utf-32-le")
+
+
 #: The digits' names in English, German, Spanish and French.
 _NAMES = (
     "zero one two three four five six seven eight nine",
@@ -94,21 +109,44 @@ _OPEN, _CLOSE = r"[ ]?[\[({<][ ]?", r"[ ]?[\])}>][ ]?"
 _DOT_WORD = r"(?:dot|punkt|punto|point)"
 _DOT = rf"(?:{_OPEN}(?:{_DOT_WORD}|\.){_CLOSE}| {_DOT_WORD} )"
 #: A bare " at " counts only before a host whose dots are disguised too: "at" is also a word.
+_AT_WORD = r"(?:at|ät|arroba|arobase)"
 _REWRITE = re.compile(
-    rf"(?P<at>{_OPEN}(?:at|ät|arroba|arobase|@){_CLOSE}| (?:at|ät|arroba|arobase) (?=[a-z0-9-]+{_DOT}[a-z0-9]))"
+    rf"(?P<at>{_OPEN}(?:{_AT_WORD}|@){_CLOSE}| {_AT_WORD} (?=[a-z0-9-]+{_DOT}[a-z0-9]))"
     rf"|(?P<dot>{_DOT})"
     rf"|(?P<digits>\b{_DIGIT_WORD}(?:[ -]{_DIGIT_WORD})*\b)"
     r"|(?P<plus>\bplus (?=[0-9]|" + _DIGIT_WORD + r"\b))"
     r"|(?P<nothing>[­​-‍⁠﻿]+)",
     re.IGNORECASE,
 )
+#: Occurs in every line that ``_REWRITE`` matches in; without look-ahead, so that RE2 can search for it.
+_HINT = (
+    rf"{_OPEN}(?:{_AT_WORD}|@){_CLOSE}| {_AT_WORD} [a-z0-9-]+{_DOT}[a-z0-9]|{_DOT}|\b{_DIGIT_WORD}\b"
+    rf"|\bplus (?:[0-9]|{_DIGIT_WORD}\b)|[\x{{ad}}\x{{200b}}-\x{{200d}}\x{{2060}}\x{{feff}}]"
+)
+
+
+def lines_to_rewrite(texts: list[str]) -> list[list[tuple[int, int]]]:
+    """Start and end of the lines of each text that may hold something to rewrite; no match spans lines."""
+    lines = pc.split_pattern(pa.array(texts, pa.large_string()), "\n")
+    each = lines.flatten()
+    ends = np.cumsum(pc.utf8_length(each).to_numpy() + 1)
+    first = lines.offsets.to_numpy()
+    out: list[list[tuple[int, int]]] = [[] for _ in texts]
+    found = np.flatnonzero(pc.match_substring_regex(each, _HINT, ignore_case=True).to_numpy(zero_copy_only=False))
+    begins = np.concatenate([[0], ends])
+    for line, text in zip(found.tolist(), (np.searchsorted(first, found, side="right") - 1).tolist()):
+        base = begins[first[text]]
+        out[text].append((int(begins[line] - base), int(ends[line] - 1 - base)))
+    return out
 
 
 class Rewritten:
-    """A text in plain characters that knows where each of them came from."""
+    """A text in plain characters that knows where each of them came from.
 
-    def __init__(self, text: str) -> None:
-        plain = text.translate(_ASCII)  # keeps the length
+    ``plain`` is the text ``in_ascii``, ``lines`` are its ``lines_to_rewrite``.
+    """
+
+    def __init__(self, plain: str, lines: list[tuple[int, int]]) -> None:
         parts: list[str] = []
         self.at, self.source, self.stretch = [], [], []  # by part: first character here, there, and whether 1:1
         size = done = 0
@@ -122,7 +160,7 @@ class Rewritten:
                 self.stretch.append(exact)
                 size += len(part)
 
-        for m in _REWRITE.finditer(plain):
+        for m in chain.from_iterable(_REWRITE.finditer(plain, *line) for line in lines):
             add(plain[done : m.start()], done, m.start(), True)
             done = m.end()
             if m.lastgroup == "digits":
@@ -147,8 +185,18 @@ def all_spans(text: str) -> tuple[list[Span], list[Span]]:
 
     A disguised span is added where no plain span of its kind overlaps it.
     """
+    return next(spans_of_each([text]))
+
+
+def spans_of_each(texts: list[str]) -> Iterator[tuple[list[Span], list[Span]]]:
+    """``all_spans`` of many texts, which is faster than one by one."""
+    in_plain = [in_ascii(t) for t in texts]
+    for text, plain, lines in zip(texts, in_plain, lines_to_rewrite(in_plain)):
+        yield _with_disguised(text, Rewritten(plain, lines))
+
+
+def _with_disguised(text: str, rewritten: Rewritten) -> tuple[list[Span], list[Span]]:
     plain = plain_spans(text)
-    rewritten = Rewritten(text)
     if rewritten.text == text:
         return plain, plain
     taken: list[list[tuple[int, int]]] = [[(a, z) for k, a, z in plain if k == kind] for kind in range(len(KINDS))]
@@ -193,9 +241,8 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, plains, spans, texts = [], [], [], []
-            for value in batch["row"].field(text_col):
-                text = value.as_py()
-                plain, every = all_spans(text or "")
+            values = batch["row"].field(text_col).to_pylist()
+            for text, (plain, every) in zip(values, spans_of_each([v or "" for v in values])):
                 counts.append([sum(s[0] == k for s in plain) for k in range(len(KINDS))])
                 plains.append(written(plain))
                 spans.append(written(every))
