@@ -170,3 +170,30 @@ def test_nothing_to_learn_from_gives_no_prediction(spark, tmp_path, job):
     assert job(spark, land_tables(spark, tmp_path / "none")).count() == 0
     (row,) = job(spark, some).collect()
     assert row[0] in ("t", "r", "i") and row[-1] is None
+
+
+@pytest.mark.parametrize("job, learner, width", [
+    (models.abnormal_result_classifier, "GBTClassifier", 7),
+])
+def test_trees_learn_from_one_number_per_name(spark, tmp_path, monkeypatch, job, learner, width):
+    class Seen(Exception):
+        pass
+
+    def fit(self, rows):
+        raise Seen(rows.first().features.size)
+
+    monkeypatch.setattr(getattr(models, learner), "fit", fit)
+    tests = [dict(t, source_file=EARLY) for t in TESTS]
+    results = [dict(r, source_file=EARLY) for r in RESULTS]
+    path = land_tables(
+        spark, tmp_path, test_master=tests, lab_results=results, landing_files=[dict(object_key=EARLY, event_time=on(6, 9))]
+    )
+    with pytest.raises(Seen, match=f"^{width}$"):
+        job(spark, path)
+
+
+def test_names_become_the_mean_label_of_their_training_rows(spark):
+    train = spark.createDataFrame([("a", 1.0)] * 30 + [("a", 0.0)] * 10 + [("rare", 1.0)] * 10, "name string, label double")
+    rows = spark.createDataFrame([("a",), ("rare",), ("new",), (None,)], "name string")
+    got = {r.name: r.name_mean for r in models.with_name_means(rows, train, ["name"], "label").collect()}
+    assert got == {"a": 0.75, "rare": 0.8, "new": 0.8, None: 0.8}
