@@ -174,6 +174,7 @@ def test_nothing_to_learn_from_gives_no_prediction(spark, tmp_path, job):
 
 @pytest.mark.parametrize("job, learner, width", [
     (models.abnormal_result_classifier, "GBTClassifier", 7),
+    (models.turnaround_delay_regression, "GBTRegressor", 6),
 ])
 def test_trees_learn_from_one_number_per_name(spark, tmp_path, monkeypatch, job, learner, width):
     class Seen(Exception):
