@@ -198,3 +198,22 @@ def test_names_become_the_mean_label_of_their_training_rows(spark):
     rows = spark.createDataFrame([("a",), ("rare",), ("new",), (None,)], "name string")
     got = {r.name: r.name_mean for r in models.with_name_means(rows, train, ["name"], "label").collect()}
     assert got == {"a": 0.75, "rare": 0.8, "new": 0.8, None: 0.8}
+
+
+def test_written_versions_give_the_current_rows_of_any_time(spark, tmp_path):
+    files = {f"f{m}": on(m, 1) for m in (1, 3, 5)}
+    sent = [("r1", "a", "f1"), ("r1", "b", "f3"), ("r1", "c", "f3"), ("r1", "c", "f3"), ("r2", "a", "f5"), ("r3", "a", "f1"), ("r3", None, "f5"), (None, "a", "f1")]
+    path = land_tables(
+        spark, tmp_path, lab_results=[dict(result_id=r, test_id=t, source_file=f) for r, t, f in sent],
+        landing_files=[dict(object_key=k, event_time=at) for k, at in files.items()],
+    )
+    versions = current.written_versions(spark, path, "lab_results", ["result_id", "test_id"])
+    for end, want in {
+        on(1, 1): {},
+        on(2, 1): {("r1", "a"): 1, ("r3", "a"): 1},
+        on(3, 1): {("r1", "a"): 1, ("r3", "a"): 1},
+        on(4, 1): {("r1", "c"): 1, ("r3", "a"): 1},
+        None: {("r1", "c"): 1, ("r2", "a"): 1, ("r3", None): 1},
+    }.items():
+        point = None if end is None else F.lit(str(end)).cast("timestamp_ntz")
+        assert spark_rows(current.current_before(versions, point)) == want, end
